@@ -276,3 +276,16 @@ def children(cells, res):
     if pent.any():
         ok[pent] = lead[None, :] != hg.K_DIGIT
     return parent[ok], out[ok]
+
+
+def descendant_counts(cells, res):
+    """Number of descendants at `res` of each cell (pentagons have fewer)."""
+    cells = np.asarray(cells, dtype=np.int64)
+    if len(cells) == 0:
+        return np.zeros(0, dtype=np.int64)
+    parent_res = int(hg.cell_resolution(cells[:1])[0])
+    k = res - parent_res
+    bc = (cells >> 45) & 0x7F
+    zero_digits = ((cells & np.int64((1 << 45) - 1)) >> (3 * (hg.MAX_RES - parent_res))) == 0
+    pent = hg.IS_PENTAGON[bc] & zero_digits
+    return np.where(pent, 1 + 5 * (7 ** k - 1) // 6, 7 ** k).astype(np.int64)

@@ -146,12 +146,14 @@ def _distance_to_rings(px, py, rings, lat_scale):
     return best
 
 
-def fill_parts(parts: DataFrame, res: int, id_cols, res_col: str | None = None) -> DataFrame:
+def fill_parts(parts: DataFrame, res: int, id_cols, res_col: str | None = None,
+               count_only: bool = False) -> DataFrame:
     """Cells (centre inside the outer ring, outside holes) of every part.
 
     `parts` is the output of ``polygon_parts``. With `res_col` each part is
     filled at the resolution in that column instead of `res`. Returns
-    (ids, part, res, cell).
+    (ids, part, res, cell); with count_only, (ids, part, res, cells) rows whose
+    cells sum to the part's cell count, without listing the cells.
     """
     id_cols = list(id_cols)
     res_expr = F.col(res_col).cast("int") if res_col else F.lit(res)
@@ -191,7 +193,7 @@ def fill_parts(parts: DataFrame, res: int, id_cols, res_col: str | None = None)
     out_schema = T.StructType(id_fields + [
         T.StructField("part", T.IntegerType()),
         T.StructField("res", T.IntegerType()),
-        T.StructField("cell", T.LongType()),
+        T.StructField("cells" if count_only else "cell", T.LongType()),
     ])
     out_arrow = _arrow_schema(out_schema)
 
@@ -207,6 +209,12 @@ def fill_parts(parts: DataFrame, res: int, id_cols, res_col: str | None = None)
                 rings = parts_[0] if parts_ else []
                 if not rings:
                     continue
+                if count_only:
+                    n = _fill_one(np.array([cover], dtype=np.int64), r, rings, hg, count_only=True)
+                    cols = {c: [d[c][row]] for c in id_cols}
+                    cols.update(part=[d["part"][row]], res=[r], cells=[int(n)])
+                    yield pa.RecordBatch.from_pydict(cols, schema=out_arrow)
+                    continue
                 cells = _fill_one(np.array([cover], dtype=np.int64), r, rings, hg)
                 if len(cells) == 0:
                     continue
@@ -220,7 +228,7 @@ def fill_parts(parts: DataFrame, res: int, id_cols, res_col: str | None = None)
     return spread.mapInArrow(fill, out_schema)
 
 
-def _fill_one(cover, res, rings, hg):
+def _fill_one(cover, res, rings, hg, count_only=False):
     """Descendants at `res` of one cover cell whose centres are inside the part.
 
     Refines level by level over whole arrays: cells whose centre is farther
@@ -233,7 +241,8 @@ def _fill_one(cover, res, rings, hg):
     while len(cells):
         clat, clng = hg.cell_to_latlng(cells)
         if level == res:
-            out.append(cells[G.points_in_part(clng, clat, rings)])
+            inside = G.points_in_part(clng, clat, rings)
+            out.append(np.array([inside.sum()]) if count_only else cells[inside])
             break
         lat_scale = max(0.05, math.cos(math.radians(float(np.mean(clat)))))
         reach_deg = 2.5 * G.EDGE_KM[level] / G.KM_PER_DEG
@@ -243,10 +252,12 @@ def _fill_one(cover, res, rings, hg):
             inside = G.points_in_part(clng[far], clat[far], rings)
             whole = cells[far][inside]
             if len(whole):
-                out.append(G.children(whole, res)[1])
+                out.append(G.descendant_counts(whole, res) if count_only else G.children(whole, res)[1])
         near = cells[~far]
         if len(near) == 0:
             break
         cells = G.children(near, level + 1)[1]
         level += 1
+    if count_only:
+        return int(sum(int(np.sum(o)) for o in out))
     return np.concatenate(out) if out else np.zeros(0, dtype=np.int64)

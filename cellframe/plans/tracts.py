@@ -25,7 +25,9 @@ def tract_fill(tracts: DataFrame, res: int = 10) -> DataFrame:
 
 def tract_cell_counts(tracts: DataFrame, res: int = 10) -> DataFrame:
     """Every tract with its cell count at `res` (0 when no centre falls inside) and population."""
-    counts = tract_fill(tracts, res).groupBy("fid").agg(F.count(F.lit(1)).alias("cells"))
+    parts = polygon_parts(tracts.select("fid", "geom"), ["fid"], "geom")
+    counts = fill_parts(parts, res, ["fid"], count_only=True).groupBy("fid").agg(
+        F.sum("cells").cast("bigint").alias("cells"))
     return tracts.select("fid", "geoid", "aland", "population").join(counts, "fid", "left").withColumn(
         "cells", F.coalesce(F.col("cells"), F.lit(0).cast("bigint")))
 
