@@ -358,3 +358,26 @@ def area_geoparquet(spark: SparkSession, tables_dir: str) -> DataFrame:
      .parquet(path))
     return spark.read.parquet(path)
 
+
+# Reference SQL (DuckDB) for feature counts and acreage per state and GAP status.
+AREA_GROUP_TOTALS_SQL = """
+SELECT state_nm, gap_sts, count(*) AS units, sum(gis_acres) AS acres, avg(gis_acres) AS mean_acres
+FROM areas GROUP BY state_nm, gap_sts
+"""
+
+# Reference SQL (DuckDB) for fee against easement acreage per state.
+STATE_ACRE_TOTALS_COMPARE_SQL = """
+WITH f AS (SELECT state_nm, count(*) AS u, sum(gis_acres) AS a FROM areas WHERE featclass = 'Fee' GROUP BY 1),
+     e AS (SELECT state_nm, count(*) AS u, sum(gis_acres) AS a FROM areas WHERE featclass = 'Easement' GROUP BY 1)
+SELECT coalesce(f.state_nm, e.state_nm) AS state_nm, coalesce(f.u, 0) AS fee_units, coalesce(f.a, 0) AS fee_acres,
+       coalesce(e.u, 0) AS easement_units, coalesce(e.a, 0) AS easement_acres,
+       coalesce(f.a, 0) - coalesce(e.a, 0) AS difference
+FROM f FULL OUTER JOIN e ON f.state_nm = e.state_nm
+"""
+
+# Reference SQL (DuckDB) for the Wilderness name and attribute filter.
+AREA_NAME_FILTER_SQL = """
+SELECT fid, unit_nm, featclass, gap_sts, state_nm, gis_acres FROM areas
+WHERE contains(unit_nm, 'Wilderness') AND NOT contains(unit_nm, 'Study')
+  AND featclass IN ('Fee', 'Designation') AND gap_sts IS NOT NULL
+"""

@@ -166,3 +166,10 @@ def taxon_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     occ = read_table(spark, tables_dir, "occurrences").select(LAT, LON, *TAXON_PATH)
     idx = C.with_point_cells(valid_points(occ), LAT, LON, [0])
     return idx.groupBy("h0", *TAXON_PATH).agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB) for the frequency table of class and basis of record.
+OCCURRENCE_VALUE_COUNTS_SQL = """
+SELECT class, basisofrecord, count(*) AS n
+FROM occurrences GROUP BY class, basisofrecord
+"""

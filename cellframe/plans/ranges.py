@@ -150,3 +150,56 @@ def most_severe_category(col: str = "category"):
     """Aggregate: the most severe listed category (CR first, EX last), null if none."""
     rank = F.array_position(F.array(*[F.lit(c) for c in SEVERITY]), F.col(col))
     return F.min_by(F.col(col), F.when(rank > 0, rank))
+
+
+# Reference SQL (DuckDB) for the largest value and value count per layer and year.
+LAYER_VALUE_MAX_SQL = """
+SELECT layer, year, max(value) AS max_value, count(value) AS n_values FROM cell_layers GROUP BY layer, year
+"""
+
+# Reference SQL (DuckDB) for carbon totals per year in billions.
+CARBON_TOTALS_BY_YEAR_SQL = """
+SELECT year, sum(value) / 1e9 AS total, count(*) AS rows
+FROM cell_layers WHERE layer = 'carbon_total' GROUP BY year
+"""
+
+# Reference SQL (DuckDB) for range rows and distinct taxa per cell.
+RANGE_OVERLAP_COUNTS_SQL = """
+SELECT h8, count(*) AS rows, count(DISTINCT taxon_id) AS taxa FROM range_cells GROUP BY h8
+"""
+
+# Reference SQL (DuckDB) for cells above / not above two overlapping rows.
+RANGE_OVERLAP_DISTRIBUTION_SQL = """
+WITH per AS (SELECT h8, count(*) AS n FROM range_cells GROUP BY h8)
+SELECT 'above' AS side, count(*) FILTER (WHERE n > 2) AS cells FROM per
+UNION ALL SELECT 'not_above', count(*) FILTER (WHERE n <= 2) FROM per
+"""
+
+# Reference SQL (DuckDB) for cells with more than one category (null counts).
+CONFLICTING_CATEGORY_CELLS_SQL = """
+SELECT h8, count(*) AS categories FROM (SELECT DISTINCT h8, category FROM range_cells)
+GROUP BY h8 HAVING count(*) > 1
+"""
+
+# Reference SQL (DuckDB) for per-cell species, threatened species and rarity.
+RANGE_RICHNESS_SQL = """
+WITH taxa AS (
+  SELECT taxon_id, count(DISTINCT h8) AS cells,
+         max(CASE WHEN category IN ('VU', 'EN', 'CR') THEN 1 ELSE 0 END) AS threat
+  FROM range_cells GROUP BY taxon_id),
+pairs AS (SELECT DISTINCT taxon_id, h8 FROM range_cells)
+SELECT h8, count(*) AS species, count(*) FILTER (WHERE threat = 1) AS threatened,
+       sum(1.0 / (cells * 0.737327598)) AS rarity
+FROM pairs JOIN taxa USING (taxon_id) GROUP BY h8
+"""
+
+# Reference SQL (DuckDB) for the resolution-6 coarsening of range cells.
+CELL_COARSEN_SQL = """
+WITH c AS (
+  SELECT taxon_id, h8,
+         (h8 & ~(15::BIGINT << 52)) | (6::BIGINT << 52) | ((1::BIGINT << 27) - 1) AS h6
+  FROM range_cells)
+SELECT taxon_id, h6, (h6 & ~(15::BIGINT << 52)) | ((1::BIGINT << 45) - 1) AS h0,
+       count(DISTINCT h8) AS n8
+FROM c GROUP BY taxon_id, h6
+"""

@@ -133,3 +133,10 @@ def sites_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.option("header", True).option("encoding", "UTF-8").schema(
         "ramsarid int, site_name string, country string, area_ha double, designated int").csv(path) \
         .withColumn("site_name", F.coalesce(F.col("site_name"), F.lit("")))
+
+
+# Reference SQL (DuckDB) for sites without any polygon row.
+SITES_WITHOUT_POLYGONS_SQL = """
+SELECT ramsarid, site_name, country, area_ha, designated FROM sites
+WHERE ramsarid NOT IN (SELECT ramsarid FROM site_shapes WHERE kind = 'polygon')
+"""

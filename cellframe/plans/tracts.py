@@ -245,3 +245,41 @@ def tract_burden_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("geoid", F.when(ok, F.col("burden_score")).alias("burden_score"),
                      F.when(ok, F.col("popchar_score")).alias("popchar_score"),
                      F.when(ok, F.col("burden_score") * F.col("popchar_score")).alias("score"))
+
+
+# Reference SQL (DuckDB) for land/water areas and water share per tract.
+TRACT_MEASURES_SQL = """
+SELECT geoid, aland / 1e6 AS land_km2, awater / 1e6 AS water_km2,
+       CASE WHEN aland + awater <> 0 THEN 100.0 * awater / (aland + awater) END AS water_pct
+FROM tracts
+"""
+
+# Reference SQL (DuckDB) for the composed 11-character tract key.
+TRACT_GEOID_COMPOSE_SQL = """
+SELECT fid, lpad(statefp, 2, '0') || lpad(countyfp, 3, '0') || lpad(tractce, 6, '0') AS geoid11,
+       coalesce(lpad(statefp, 2, '0') || lpad(countyfp, 3, '0') || lpad(tractce, 6, '0') = geoid, false) AS matches
+FROM tracts
+"""
+
+# Reference SQL (DuckDB) for tract shares on each side of the 10 km2 threshold.
+URBAN_TRACT_SHARES_SQL = """
+WITH t AS (SELECT count(*) FILTER (WHERE aland / 1e6 < 10) AS urban,
+                  count(*) FILTER (WHERE NOT (aland / 1e6 < 10)) AS rural, count(*) AS n FROM tracts)
+SELECT 'urban' AS side, urban AS tracts, CASE WHEN n > 0 THEN 100.0 * urban / n END AS percent FROM t
+UNION ALL
+SELECT 'rural', rural, CASE WHEN n > 0 THEN 100.0 * rural / n END FROM t
+"""
+
+# Reference SQL (DuckDB) for the ten tracts with the highest pm25.
+TOP_PM25_TRACTS_SQL = """
+SELECT row_number() OVER (ORDER BY pm25 DESC NULLS LAST, geoid) AS rank, geoid, pm25
+FROM tracts ORDER BY pm25 DESC NULLS LAST, geoid LIMIT 10
+"""
+
+# Reference SQL (DuckDB) for county means of indicators with -999 as missing.
+TRACT_INDICATOR_MEANS_SQL = """
+SELECT statefp, countyfp, count(*) AS tracts, sum(population) AS population,
+       round(avg(nullif(pm25, -999)), 2) AS pm25, round(avg(nullif(poverty, -999)), 2) AS poverty,
+       round(avg(nullif(asthma, -999)), 2) AS asthma
+FROM tracts GROUP BY statefp, countyfp
+"""
