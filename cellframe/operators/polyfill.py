@@ -188,7 +188,12 @@ def fill_parts(parts: DataFrame, res: int, id_cols, res_col: str | None = None,
             yield pa.RecordBatch.from_pydict(out, schema=cover_arrow)
 
     cover_rows = src.mapInArrow(covers, cover_schema)
-    spread = cover_rows.repartition(*[F.col(c) for c in id_cols], F.col("part"), F.col("cover"))
+    # cover rows are tiny but each expands into many cells, so adaptive
+    # coalescing must not merge them into a few tasks: fix the count
+    spark = parts.sparkSession
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                  4 * spark.sparkContext.defaultParallelism)
+    spread = cover_rows.repartition(n_parts, *[F.col(c) for c in id_cols], F.col("part"), F.col("cover"))
 
     out_schema = T.StructType(id_fields + [
         T.StructField("part", T.IntegerType()),
