@@ -20,7 +20,7 @@ def balanced_shards(rows: DataFrame, order: list[str], size: str, shards: int) -
     gives an empty result.
     """
     summed = running_totals(rows, order, size)
-    total = F.lit(max(1, rows.agg(F.sum(size)).first()[0] or 0))
+    total = F.lit(max(1, summed.agg(F.sum(size)).first()[0] or 0))
     middle = (F.lit(2) * F.col("before") + F.col(size)).cast("decimal(38,0)")
     cut = summed.withColumn("shard", F.least(F.lit(shards - 1), F.floor(middle * shards / (2 * total)).cast("int")))
     first = cut.groupBy("shard").agg(F.min("rank").alias("_first"))
