@@ -18,7 +18,7 @@ from cellframe.sources.tables import read_table
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
-SUBTRIE = 1 << 15
+SUBTRIE = 1 << 13
 AT_ONCE = 1 << 18
 
 

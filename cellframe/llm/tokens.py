@@ -20,11 +20,14 @@ from tokenizers import Tokenizer
 
 from cellframe.llm.prefix import totals_in_parts
 from cellframe.llm.storage import new_path
+from cellframe.llm.wordscan import pieces
 from cellframe.sources.tables import read_table
 
 END = 2
 SEGMENT_TOKENS = 1 << 20
 KNOWN_PIECES = 400_000
+PIECES_IN_LINE = 100
+TEXT_BYTES_AT_ONCE = 4 << 20
 #: Bytes of a bitmap for each entry of its directory of ranks.
 BLOCK = 64
 SEGMENT = pa.schema([
@@ -72,37 +75,45 @@ def token_at(levels: list[dict[str, bytes]], index: int) -> int:
     return value
 
 
-class PieceEncoder(dict):
-    """Encodes texts through their pieces between spaces, as bytes of little-endian 32-bit ids.
+class PieceEncoder:
+    """Encodes whole texts as bytes of little-endian 32-bit ids, but frequent pieces between spaces only once.
 
     The vocabulary's split pattern always cuts before a single space between two
-    other characters, so that a piece has the same ids in any text. Frequent
-    pieces are encoded once; the dictionary has the ids of a space and the piece.
+    other characters, so such a piece has the same ids in any text. Pieces not
+    known yet are encoded as one line, and cut apart where a token opens with a
+    space.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-
-    def ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise KeyError("white space runs on over the space")
-        ids = self.ids(" " + piece)
-        if len(self) < KNOWN_PIECES:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        first, *pieces = text.split(" ")
-        if not first or first[-1].isspace():
-            return self.ids(text)
-        try:
-            return self.ids(first) + b"".join(map(self.__getitem__, pieces))
-        except KeyError:
-            return self.ids(text)
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
+        self.known: dict[str, bytes] = {}
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        rests = [text.split(" ") for text in texts]
+        firsts = [p.pop(0) for p in rests]
+        new = [p for p in set().union(*rests).difference(self.known) if p and not p[0].isspace() and not p[-1].isspace()]
+        if new:
+            lines = [" " + " ".join(new[k : k + PIECES_IN_LINE]) for k in range(0, len(new), PIECES_IN_LINE)]
+            ids = np.concatenate([np.array(line.ids, np.uint32) for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+            data, cuts = ids.tobytes(), [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+            self.known.update(zip(new, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+        out = []
+        for text, first, rest in zip(texts, firsts, rests):
+            try:
+                if rest and (not first or first[-1].isspace()):
+                    raise KeyError(first)
+                out.append(self.ids(first).tobytes() + b"".join(map(self.known.__getitem__, rest)))
+            except KeyError:  # white space meets a space
+                out.append(self.ids(text).tobytes())
+        for piece in new[: max(0, len(self.known) - KNOWN_PIECES)]:
+            del self.known[piece]
+        return out
 
 
 @cache
@@ -129,14 +140,16 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end: int = END) ->
             return pa.RecordBatch.from_pylist([row], SEGMENT)
 
         for batch in batches:
-            for doc_id, text, part in zip(*(c.to_pylist() for c in batch.columns)):
-                texts.append(encoder.encode(text) + stop if text else stop)
-                size += len(texts[-1]) // 4
-                ids.append(doc_id)
-                ends.append(size)
-                if size >= SEGMENT_TOKENS:
-                    yield packed()
-                    ids, ends, texts, size, segment = [], [], [], 0, segment + 1
+            for first, some in pieces(batch.column("text"), TEXT_BYTES_AT_ONCE):
+                doc_ids, parts = (batch.column(c).slice(first, len(some)).to_pylist() for c in ("doc_id", "part"))
+                for doc_id, text, part in zip(doc_ids, encoder.encode([t or "" for t in some.to_pylist()]), parts):
+                    texts.append(text + stop)
+                    size += len(texts[-1]) // 4
+                    ids.append(doc_id)
+                    ends.append(size)
+                    if size >= SEGMENT_TOKENS:
+                        yield packed()
+                        ids, ends, texts, size, segment = [], [], [], 0, segment + 1
         if ids:
             yield packed()
 

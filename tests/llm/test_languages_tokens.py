@@ -75,9 +75,11 @@ def test_pieces_encode_like_whole_texts(definition):
     whole = Tokenizer.from_str(definition)
     whole.encode_special_tokens = True
     random.seed(3)
-    for _ in range(3000):
-        text = "".join(random.choices([" ", " ", "\n", "\t", "a", "it's", "é", "12", ",", " ", "\x85", "\x1c", "<|endoftext|>", "word", "日本"], k=random.randrange(9)))
-        assert np.frombuffer(piece_encoder(definition).encode(text), np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    texts = []
+    for _ in range(6000):
+        texts.append("".join(random.choices([" ", " ", "\n", "\t", "a", "it's", "é", "12", ",", " ", "\x85", "\x1c", "<|endoftext|>", "word", "日本"], k=random.randrange(9))))
+    for text, ids in zip(texts, piece_encoder(definition).encode(texts), strict=True):
+        assert np.frombuffer(ids, np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_token_table_round_trip(spark, tmp_path, definition):
