@@ -25,9 +25,9 @@ from cellframe.sources.tables import read_table
 
 END = 2
 SEGMENT_TOKENS = 1 << 20
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 300_000
 PIECES_IN_LINE = 100
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
 #: Bytes of a bitmap for each entry of its directory of ranks.
 BLOCK = 64
 SEGMENT = pa.schema([
@@ -80,8 +80,8 @@ class PieceEncoder:
 
     The vocabulary's split pattern always cuts before a single space between two
     other characters, so such a piece has the same ids in any text. Pieces not
-    known yet are encoded as one line, and cut apart where a token opens with a
-    space.
+    known yet are encoded in short lines, and cut apart where a token opens with
+    a space.
     """
 
     def __init__(self, definition: str):
@@ -99,8 +99,7 @@ class PieceEncoder:
         firsts = [p.pop(0) for p in rests]
         new = [p for p in set().union(*rests).difference(self.known) if p and not p[0].isspace() and not p[-1].isspace()]
         if new:
-            lines = [" " + " ".join(new[k : k + PIECES_IN_LINE]) for k in range(0, len(new), PIECES_IN_LINE)]
-            ids = np.concatenate([np.array(line.ids, np.uint32) for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+            ids = np.concatenate([self.ids(" " + " ".join(new[k : k + PIECES_IN_LINE])) for k in range(0, len(new), PIECES_IN_LINE)])
             data, cuts = ids.tobytes(), [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
             self.known.update(zip(new, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
         out = []
