@@ -9,6 +9,7 @@ all its documents through it to find every occurrence.
 from __future__ import annotations
 
 import math
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -92,12 +93,12 @@ def without_repeats(docs: pa.Table, windows: pa.Table) -> pa.Table:
         return pa.table({"doc_id": pa.array([], pa.int64()), "text": pa.array([], pa.string()), "n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64())})
     shard = Shard(docs)
     gone = repeated_words(shard, *(windows.column(c).to_numpy() for c in ("key", "first_doc", "first_at")))
-    data, begin, end = shard.found.data.tobytes(), shard.found.begin.tolist(), shard.found.end.tolist()
-    texts = []
-    for a, b in zip(shard.first.tolist(), shard.first[1:].tolist()):
-        texts.append(b" ".join(data[begin[k] : end[k]] for k in (np.flatnonzero(~gone[a:b]) + a).tolist()))
-    removed = np.concatenate([[0], np.cumsum(gone)])[shard.first]
-    return pa.table({"doc_id": docs.column("doc_id"), "text": pa.array(texts, pa.binary()).cast(pa.string()), "n_words": np.diff(shard.first), "n_removed": np.diff(removed)})
+    removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[shard.first])
+    stays, texts = (~gone).tolist(), []
+    for text, low, high, n in zip(shard.texts.to_pylist(), shard.first.tolist(), shard.first[1:].tolist(), removed.tolist()):
+        words = (text or "").encode().split()
+        texts.append(b" ".join(compress(words, stays[low:high]) if n else words))
+    return pa.table({"doc_id": docs.column("doc_id"), "text": pa.array(texts, pa.binary()).cast(pa.string()), "n_words": np.diff(shard.first), "n_removed": removed})
 
 
 def repeated_words(shard: Shard, key: np.ndarray, first_doc: np.ndarray, first_at: np.ndarray) -> np.ndarray:
@@ -138,6 +139,8 @@ def repeated_words(shard: Shard, key: np.ndarray, first_doc: np.ndarray, first_a
     for text, (low, high) in enumerate(zip(shard.first.tolist(), shard.first[1:].tolist())):
         matched: dict[tuple[int, int], int] = {}
         for last, blocks in automaton.iter(stream, low, high):
+            if gone[max(low, last + 1 - WINDOW) : min(high, last + 1 - BLOCK + WINDOW)].all():
+                continue  # so are all windows with this block
             for passage, offset in blocks:
                 start = last + 1 - BLOCK - offset  # where the passage would start in the text
                 if matched.get((passage, start), -1) > last:
