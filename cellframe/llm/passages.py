@@ -25,6 +25,7 @@ RUN = 8
 #: Any window of a passage has one whole block of the passage in it.
 BLOCK = WINDOW // 2
 SHARD_BYTES = 8 << 20
+COMPARED_AT_ONCE = 1 << 21
 LAST = (1 << 63) - 1
 
 
@@ -125,41 +126,52 @@ def repeated_words(shard: Shard, key: np.ndarray, first_doc: np.ndarray, first_a
     starts, first_doc, first_at = starts[along], first_doc[order][along], first_at[order][along]
     follows = (np.diff(starts) == 1) & (np.diff(shard.text_of[starts]) == 0) & (np.diff(first_doc) == 0) & (np.diff(first_at) == 1)
     heads = np.flatnonzero(np.concatenate([[True], ~follows]))
-    lengths = np.diff(np.append(heads, len(starts))) + WINDOW - 1
-    begins = starts[heads]
-    automaton = ahocorasick.Automaton()
-    for passage, (begin, length) in enumerate(zip(begins.tolist(), lengths.tolist())):
-        for offset in range(0, length - BLOCK + 1, BLOCK):
-            block = stream[begin + offset : begin + offset + BLOCK]
-            automaton.add_word(block, (*automaton.get(block, ()), (passage, offset)))
+    lengths, begins = np.diff(np.append(heads, len(starts))) + WINDOW - 1, starts[heads]
+    first_doc, first_at = first_doc[heads], first_at[heads]
+
+    blocks = (lengths - BLOCK) // BLOCK + 1
+    passage = np.repeat(np.arange(len(heads)), blocks)
+    offset = (np.arange(len(passage)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * BLOCK
+    automaton, number = ahocorasick.Automaton(), []
+    for begin in (begins[passage] + offset).tolist():
+        block = stream[begin : begin + BLOCK]
+        number.append(automaton.get(block, len(automaton)))
+        automaton.add_word(block, number[-1])
     automaton.make_automaton()
-
-    begins, lengths = begins.tolist(), lengths.tolist()
-    first_doc, first_at = first_doc[heads].tolist(), first_at[heads].tolist()
-    for text, (low, high) in enumerate(zip(shard.first.tolist(), shard.first[1:].tolist())):
-        matched: dict[tuple[int, int], int] = {}
-        for last, blocks in automaton.iter(stream, low, high):
-            if gone[max(low, last + 1 - WINDOW) : min(high, last + 1 - BLOCK + WINDOW)].all():
-                continue  # so are all windows with this block
-            for passage, offset in blocks:
-                start = last + 1 - BLOCK - offset  # where the passage would start in the text
-                if matched.get((passage, start), -1) > last:
-                    continue
-                a, b = max(low, start), min(high, start + lengths[passage])
-                same = shard.hashes[a:b] == shard.hashes[begins[passage] + a - start : begins[passage] + b - start]
-                middle = last - a
-                before, after = np.flatnonzero(~same[:middle]), np.flatnonzero(~same[middle:])
-                a, b = a + (int(before[-1]) + 1 if len(before) else 0), a + middle + int(after[0]) if len(after) else b
-                matched[passage, start] = max(b, last + 1)
-                itself = first_doc[passage] == shard.doc[text] and first_at[passage] == start - low
-                if b - a >= WINDOW and not itself:
-                    gone[a:b] = True
-    return gone
+    hits = np.array(list(automaton.iter(stream)), np.int64).reshape(-1, 2)
+    hits = hits[shard.text_of[hits[:, 0] - BLOCK + 1] == shard.text_of[hits[:, 0]]]
+
+    # all blocks that a hit stands for, and from them each place where a passage may lie
+    by_number = np.argsort(number, kind="stable")
+    count = np.bincount(number)
+    low = np.cumsum(count) - count
+    many = count[hits[:, 1]]
+    which = by_number[np.repeat(low[hits[:, 1]], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)]
+    end = np.repeat(hits[:, 0], many) + 1
+    places = np.unique(np.stack([end - BLOCK - offset[which], passage[which], shard.text_of[end - 1]]), axis=1)
+    start, passage, text = places
+    itself = (first_doc[passage] == shard.doc[text]) & (first_at[passage] == start - shard.first[text])
+    start, passage, text = places[:, ~itself]
+
+    a, b = np.maximum(shard.first[text], start), np.minimum(shard.first[text + 1], start + lengths[passage])
+    other, sizes = begins[passage] + a - start, b - a
+    change = np.zeros(len(gone) + 1, np.int64)
+    cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum() + COMPARED_AT_ONCE, COMPARED_AT_ONCE))
+    for low, high in zip(cuts, np.append(cuts[1:], len(sizes))):
+        n = sizes[low:high]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        here = np.repeat(a[low:high], n) + within
+        differ = np.concatenate([[0], np.cumsum(shard.hashes[here] != shard.hashes[np.repeat(other[low:high], n) + within])])
+        window = np.flatnonzero(within + WINDOW <= np.repeat(n, n))
+        equal = here[window[differ[window + WINDOW] == differ[window]]]
+        np.add.at(change, equal, 1)
+        np.add.at(change, equal + WINDOW, -1)
+    return np.cumsum(change[:-1]) > 0
 
 
 def recurring(found: DataFrame) -> DataFrame:
     """The rows whose key occurs more than once over all shards. A shard has one row for a key, so no key is hot."""
-    return found.withColumn("n", F.sum("n").over(Window.partitionBy("key"))).where("n > 1")
+    return found.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).where("total > 1")
 
 
 def remove_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -181,7 +193,8 @@ def remove_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) ->
     runs = recurring(by_shard.applyInArrow(run_keys, "shard int, key long, n int")).select("shard", "key")
     windows = by_shard.cogroup(runs.groupBy("shard")).applyInArrow(window_keys, "shard int, key long, n int, doc long, at int")
     first = F.min(F.struct("doc", "at")).over(Window.partitionBy("key")).alias("first")
-    passages = recurring(windows.select("*", first)).select("shard", "key", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at"))
+    passages = recurring(windows.select("*", first)).where("n > 1 or first.doc <> doc or first.at <> at")  # else the shard has nothing to lose
+    passages = passages.select("shard", "key", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at"))
     return by_shard.cogroup(passages.groupBy("shard")).applyInArrow(without_repeats, "doc_id long, text string, n_words long, n_removed long")
 
 
