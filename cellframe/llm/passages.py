@@ -25,7 +25,6 @@ RUN = 8
 #: Any window of a passage has one whole block of the passage in it.
 BLOCK = WINDOW // 2
 SHARD_BYTES = 8 << 20
-COMPARED_AT_ONCE = 1 << 21
 LAST = (1 << 63) - 1
 
 
@@ -105,68 +104,43 @@ def without_repeats(docs: pa.Table, windows: pa.Table) -> pa.Table:
 def repeated_words(shard: Shard, key: np.ndarray, first_doc: np.ndarray, first_at: np.ndarray) -> np.ndarray:
     """Whether each word of a shard lies in a window that starts earlier elsewhere.
 
-    Recurring windows come as hashes with their first place in the corpus. The
-    shard's first window with that hash is the example. Windows that follow each
-    other both here and there are one passage.
+    Recurring windows come as hashes with their first place in the corpus. One
+    example of each in the shard gives the text: examples that follow each other
+    are one passage, and its blocks go into the automaton. Around every place
+    where the automaton finds a block, windows are compared with the list.
     """
-    gone = np.zeros(len(shard.hashes), bool)
     if not len(key):
-        return gone
-    # each word of the shard as one character; equal characters are compared by hash below
-    symbol = np.unique(shard.hashes, return_inverse=True)[1] % 1_000_000
-    stream = (symbol + np.where(symbol >= 0xD800, 0x800, 0)).astype(np.uint32).tobytes().decode("utf-32-le")
-
+        return np.zeros(len(shard.hashes), bool)
     order = np.argsort(key)
+    key, first_doc, first_at = key[order], first_doc[order], first_at[order]
     hashes, starts = run_hashes(shard.hashes, shard.first, WINDOW)
-    place = np.minimum(np.searchsorted(key[order], hashes.view(np.int64)), len(key) - 1)
-    known = np.flatnonzero(key[order][place] == hashes.view(np.int64))
-    of, example = np.unique(place[known], return_index=True)
-    starts, order = starts[known[example]], order[of]
-    along = np.argsort(starts)
-    starts, first_doc, first_at = starts[along], first_doc[order][along], first_at[order][along]
-    follows = (np.diff(starts) == 1) & (np.diff(shard.text_of[starts]) == 0) & (np.diff(first_doc) == 0) & (np.diff(first_at) == 1)
-    heads = np.flatnonzero(np.concatenate([[True], ~follows]))
-    lengths, begins = np.diff(np.append(heads, len(starts))) + WINDOW - 1, starts[heads]
-    first_doc, first_at = first_doc[heads], first_at[heads]
-
-    blocks = (lengths - BLOCK) // BLOCK + 1
-    passage = np.repeat(np.arange(len(heads)), blocks)
-    offset = (np.arange(len(passage)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * BLOCK
-    automaton, number = ahocorasick.Automaton(), []
-    for begin in (begins[passage] + offset).tolist():
-        block = stream[begin : begin + BLOCK]
-        number.append(automaton.get(block, len(automaton)))
-        automaton.add_word(block, number[-1])
+    hashes = hashes.view(np.int64)
+    distinct, example = np.unique(hashes, return_index=True)
+    examples = np.sort(starts[example[np.isin(distinct, key, assume_unique=True)]])
+    heads = np.flatnonzero(np.concatenate([[True], (np.diff(examples) > 1) | (np.diff(shard.text_of[examples]) > 0)]))
+
+    # each word as four characters from four alphabets of 32, so that nodes have few branches and matches start at words
+    number = np.unique(shard.hashes, return_inverse=True)[1].astype(np.int32)
+    stream = np.stack([number >> 5 * k & 31 | 32 * k for k in range(4)], 1).astype(np.uint8).tobytes().decode("ascii")
+    automaton = ahocorasick.Automaton()
+    for begin, length in zip(examples[heads].tolist(), (np.diff(np.append(heads, len(examples))) + WINDOW - 1).tolist()):
+        for at in range(begin, begin + length - BLOCK + 1, BLOCK):
+            automaton.add_word(stream[4 * at : 4 * (at + BLOCK)], True)
     automaton.make_automaton()
-    hits = np.array(list(automaton.iter(stream)), np.int64).reshape(-1, 2)
-    hits = hits[shard.text_of[hits[:, 0] - BLOCK + 1] == shard.text_of[hits[:, 0]]]
-
-    # all blocks that a hit stands for, and from them each place where a passage may lie
-    by_number = np.argsort(number, kind="stable")
-    count = np.bincount(number)
-    low = np.cumsum(count) - count
-    many = count[hits[:, 1]]
-    which = by_number[np.repeat(low[hits[:, 1]], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)]
-    end = np.repeat(hits[:, 0], many) + 1
-    places = np.unique(np.stack([end - BLOCK - offset[which], passage[which], shard.text_of[end - 1]]), axis=1)
-    start, passage, text = places
-    itself = (first_doc[passage] == shard.doc[text]) & (first_at[passage] == start - shard.first[text])
-    start, passage, text = places[:, ~itself]
-
-    a, b = np.maximum(shard.first[text], start), np.minimum(shard.first[text + 1], start + lengths[passage])
-    other, sizes = begins[passage] + a - start, b - a
-    change = np.zeros(len(gone) + 1, np.int64)
-    cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum() + COMPARED_AT_ONCE, COMPARED_AT_ONCE))
-    for low, high in zip(cuts, np.append(cuts[1:], len(sizes))):
-        n = sizes[low:high]
-        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        here = np.repeat(a[low:high], n) + within
-        differ = np.concatenate([[0], np.cumsum(shard.hashes[here] != shard.hashes[np.repeat(other[low:high], n) + within])])
-        window = np.flatnonzero(within + WINDOW <= np.repeat(n, n))
-        equal = here[window[differ[window + WINDOW] == differ[window]]]
-        np.add.at(change, equal, 1)
-        np.add.at(change, equal + WINDOW, -1)
-    return np.cumsum(change[:-1]) > 0
+    last = np.fromiter((end for end, _ in automaton.iter(stream)), np.int64) // 4
+
+    near = covered(np.maximum(last - WINDOW + 1, 0), last - BLOCK + 2, len(shard.hashes))
+    hashes, starts = hashes[near[starts]], starts[near[starts]]
+    place = np.minimum(np.searchsorted(key, hashes), len(key) - 1)
+    text = shard.text_of[starts]
+    earlier = (first_doc[place] != shard.doc[text]) | (first_at[place] != starts - shard.first[text])
+    starts = starts[(key[place] == hashes) & earlier]
+    return covered(starts, starts + WINDOW, len(shard.hashes))
+
+
+def covered(begin: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` positions lie in any of the ranges."""
+    return np.cumsum(np.bincount(begin, minlength=n + 1) - np.bincount(end, minlength=n + 1))[:n] > 0
 
 
 def recurring(found: DataFrame) -> DataFrame:
