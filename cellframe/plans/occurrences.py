@@ -43,7 +43,7 @@ def write_occurrence_index(spark: SparkSession, occ: DataFrame, path: str) -> Da
     The write replaces the folder, so a rerun adds no rows.
     """
     indexed = index_points(occ)
-    hexstore.write_partitioned(indexed, path, ["h0"], finer=["h5"])
+    hexstore.write_partitioned(indexed, path, ["h0"])
     return hexstore.read_partitioned(spark, path, _index_schema(occ)).select(*_index_columns(occ))
 
 
@@ -53,11 +53,18 @@ def occurrence_hex_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_occurrence_index(spark, occ, output_path(spark, "occurrence_hex_index", tables_dir))
 
 
+def existing_index(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the occurrence index, which is built only where there is none yet."""
+    path = output_path(spark, "occurrence_hex_index", tables_dir)
+    if hexstore.existing_partitions(spark, path).isEmpty():
+        write_occurrence_index(spark, read_table(spark, tables_dir, "occurrences"), path)
+    return path
+
+
 def occurrence_hex_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the occurrence index sorted by h1..h5 in large ZSTD files; rows per h0."""
     occ = read_table(spark, tables_dir, "occurrences")
-    src = output_path(spark, "occurrence_hex_index", tables_dir)
-    write_occurrence_index(spark, occ, src)
+    src = existing_index(spark, tables_dir)
     dst = output_path(spark, "occurrence_hex_compaction", tables_dir)
     compacted = hexstore.compact_sorted(spark, src, dst, ["h1", "h2", "h3", "h4", "h5"], _index_schema(occ))
     return compacted.groupBy("h0").agg(F.count(F.lit(1)).alias("rows"))
@@ -67,8 +74,7 @@ def integrity_report(source: DataFrame, index: DataFrame, sample_size: int = 100
     """One-row reconciliation of valid source rows against an index.
 
     The sample is the `sample_size` distinct valid ids with the smallest hash,
-    which is deterministic and spread over the id space. Evaluating the result
-    fails when the counts differ.
+    which is deterministic and spread over the id space.
     """
     valid = valid_points(source)
     src = valid.agg(F.count(F.lit(1)).alias("source_rows"))
@@ -86,20 +92,22 @@ def integrity_report(source: DataFrame, index: DataFrame, sample_size: int = 100
     rep = src.crossJoin(out).crossJoin(samples).crossJoin(founds)
     diff = F.col("output_rows") - F.col("source_rows")
     status = F.when(diff == 0, "ok").when(diff < 0, "loss").otherwise("duplication")
-    rep = rep.select(
+    return rep.select(
         "source_rows", "output_rows", diff.alias("difference"),
         F.when(F.col("source_rows") != 0, F.lit(100.0) * diff / F.col("source_rows")).alias("percent"),
         status.alias("status"), "null_coordinate_rows", "sampled_ids", "found_ids",
     )
-    checked = F.when(F.col("status") != "ok", F.raise_error(F.concat(F.lit("integrity check failed: "), F.col("status"))))
-    return rep.withColumn("status", F.coalesce(checked.cast("string"), F.col("status")))
 
 
 def occurrence_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconcile valid occurrences with the written index; fails unless status is ok."""
     occ = read_table(spark, tables_dir, "occurrences")
-    index = write_occurrence_index(spark, occ, output_path(spark, "occurrence_hex_index", tables_dir))
-    return integrity_report(occ, index)
+    index = hexstore.read_partitioned(spark, existing_index(spark, tables_dir), _index_schema(occ))
+    report = integrity_report(occ, index)
+    row = report.first()
+    if row.status != "ok":
+        raise ValueError(f"the occurrence index failed its integrity check: {row.asDict()}")
+    return spark.createDataFrame([row], report.schema)
 
 
 def resume_index(spark: SparkSession, occ: DataFrame, path: str) -> DataFrame:
@@ -112,7 +120,7 @@ def resume_index(spark: SparkSession, occ: DataFrame, path: str) -> DataFrame:
     present = [r[0] for r in hexstore.existing_partitions(spark, path).collect()]
     indexed = index_points(occ)
     missing = indexed.where(~F.col("h0").isin(present)) if present else indexed
-    hexstore.write_partitioned(missing, path, ["h0"], finer=["h5"], mode="append")
+    hexstore.write_partitioned(missing, path, ["h0"], mode="append")
     table = hexstore.read_partitioned(spark, path, _index_schema(occ))
     return table.groupBy("h0").agg(F.count(F.lit(1)).alias("rows")).withColumn(
         "written_now", ~F.col("h0").isin(present) if present else F.lit(True)

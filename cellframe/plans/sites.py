@@ -28,16 +28,15 @@ def fuzzy_pairs(sites: DataFrame, candidates: DataFrame, area_factor: float = 1.
     """Site/candidate pairs whose cleaned names are equal (1.0) or one contains the other (0.8).
 
     Names are lower-cased and trimmed; empty names never match. Containment is
-    literal. Candidates are broadcast when small; the theta condition is
-    evaluated only between names that share their first character or that
-    contain each other, after the equal-name equi-join removes exact pairs.
+    literal. The master list of sites is broadcast, as it stays small while
+    candidates grow.
     """
     s = sites.select("ramsarid", "site_name", "area_ha",
                      F.lower(F.trim(F.col("site_name"))).alias("__s")).where(F.col("__s") != "")
     c = ramsar_candidates(candidates).select(
         "wdpaid", "name", "rep_area", F.lower(F.trim(F.col("name"))).alias("__c")).where(F.col("__c") != "")
     cond = (F.col("__s") == F.col("__c")) | F.col("__s").contains(F.col("__c")) | F.col("__c").contains(F.col("__s"))
-    pairs = s.join(F.broadcast(c), cond)
+    pairs = c.join(F.broadcast(s), cond)
     name_score = F.when(F.col("__s") == F.col("__c"), 1.0).otherwise(0.8)
     ascore = area_score(F.col("area_ha"), F.col("rep_area") * F.lit(area_factor))
     return pairs.select("ramsarid", "wdpaid", "site_name", "name", name_score.alias("name_score"),
@@ -128,9 +127,9 @@ def sites_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sites as UTF-8 CSV with a header and fixed column order; read back with that header."""
     sites = read_table(spark, tables_dir, "sites").select(*SITE_COLS)
     path = output_path(spark, "sites_csv_export", tables_dir)
-    sites.write.mode("overwrite").option("header", True).option("encoding", "UTF-8") \
-        .option("emptyValue", '""').option("nullValue", "").csv(path)
-    return spark.read.option("header", True).option("encoding", "UTF-8").schema(
+    form = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    sites.write.mode("overwrite").options(**form).option("emptyValue", '""').option("nullValue", "").csv(path)
+    return spark.read.options(**form).option("multiLine", True).schema(
         "ramsarid int, site_name string, country string, area_ha double, designated int").csv(path) \
         .withColumn("site_name", F.coalesce(F.col("site_name"), F.lit("")))
 

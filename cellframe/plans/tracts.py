@@ -217,7 +217,7 @@ def tract_theme_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tract_burden_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pollution burden x population characteristics, each scaled to 0-10.
 
-    Exposures (pm25, ozone, diesel_pm) are averaged as percentiles; the
+    The exposures present (pm25, ozone, diesel_pm) are averaged as percentiles; the
     population indicators (poverty, unemployment, asthma, no_vehicle) likewise.
     Zeros are left out of the percentile and score 0. Each component is divided
     by its maximum and scaled to 10; the score is their product. Tracts with
@@ -232,7 +232,8 @@ def tract_burden_score(spark: SparkSession, tables_dir: str) -> DataFrame:
         df = df.withColumn(f"__nz_{c}", F.when(F.col(c) != 0, F.col(c)))
         df = percentile_ranks(df, f"__nz_{c}", f"p_{c}")
         df = df.withColumn(f"p_{c}", F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(f"p_{c}")))
-    burden = sum(F.coalesce(F.col(f"p_{c}"), F.lit(0.0)) for c in exposures) / len(exposures)
+    exposures_present = sum(F.col(f"p_{c}").isNotNull().cast("int") for c in exposures)
+    burden = sum(F.coalesce(F.col(f"p_{c}"), F.lit(0.0)) for c in exposures) / F.greatest(exposures_present, F.lit(1))
     pop_present = sum(F.col(f"p_{c}").isNotNull().cast("int") for c in population)
     popchar = sum(F.coalesce(F.col(f"p_{c}"), F.lit(0.0)) for c in population) / F.greatest(pop_present, F.lit(1))
     df = df.withColumns({"burden": burden, "popchar": popchar, "__present": pop_present})

@@ -2,9 +2,9 @@
 
 A regional dataset can fall into one or two resolution-0 cells, so writing
 with ``repartition('h0')`` alone would give one task per directory. Writers
-here range-partition on ``h0`` plus a finer key instead: a heavy ``h0`` is
-split over several tasks (several files in its directory) while each task
-still touches few directories.
+here ask Spark to rebalance by ``h0`` instead: adaptive execution splits a heavy
+``h0`` over several tasks (several files in its directory), each task still
+touches few directories, and no row is computed twice for sampling.
 """
 
 from __future__ import annotations
@@ -13,16 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by, finer=None, mode: str = "overwrite",
+def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "overwrite",
                       compression: str = "snappy", max_records_per_file: int | None = None) -> None:
-    """Write `df` as Parquet partitioned by `partition_by`.
-
-    Rows are range-partitioned by the partition columns plus `finer` columns
-    so that large partitions are split across tasks.
-    """
+    """Write `df` as Parquet partitioned by `partition_by`, large partitions by several tasks."""
     partition_by = list(partition_by)
-    keys = partition_by + list(finer or [])
-    writer = df.repartitionByRange(*[F.col(k) for k in keys]).write.mode(mode)
+    writer = df.hint("rebalance", *partition_by).write.mode(mode)
     writer = writer.option("compression", compression)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

@@ -10,6 +10,7 @@ replaces its own output.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +37,15 @@ def output_path(spark: SparkSession, job: str, tables_dir: str, suffix: str = ""
     return path + (f"/{suffix}" if suffix else "")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD checkpoints at the shared folder when the session has none."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/cellframe/_checkpoints")
+def written_once(rows: DataFrame, job: str) -> DataFrame:
+    """The same rows, written to a new shared folder and read back.
+
+    This settles what Spark may compute differently when it runs a plan again,
+    such as the bounds of a range partitioning.
+    """
+    path = f"{shared_root(rows.sparkSession)}/cellframe/{job}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def refuse_same_path(out: str, *inputs: str) -> None:

@@ -28,10 +28,10 @@ def index_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_stream_index(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     files_per_batch: int = 1) -> None:
-    """Index everything available under `source` into `out`, then stop."""
+                     bytes_per_batch: str = "16g") -> None:
+    """Index everything available under `source` into `out`, then stop; a batch takes files of up to `bytes_per_batch`."""
     schema = spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
     query = (
         index_stream(stream).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).partitionBy("h0")
