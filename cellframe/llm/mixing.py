@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cellframe.llm.prefix import running_totals
+from cellframe.llm.storage import written
 from cellframe.sources.tables import read_table
 
 SLICES = 4096
@@ -86,5 +87,5 @@ def mixed_documents(docs: DataFrame, share: float = 1.0) -> DataFrame:
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix as large as the corpus takes, repeats counted."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
-    mix = weighted_fair_mix(docs, F.col("words"))
+    mix = weighted_fair_mix(written(docs, "sizes"), F.col("words"))  # so that the texts are read once
     return mix.select(F.col("doc_id").cast("long").alias("doc_id"), "size", F.col("source_size").cast("long"), "target", (F.col("copies") * F.col("size")).alias("taken"))
