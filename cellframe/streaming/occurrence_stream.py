@@ -28,7 +28,7 @@ def index_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_stream_index(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     bytes_per_batch: str = "16g") -> None:
+                     bytes_per_batch: int = 16 << 30) -> None:
     """Index everything available under `source` into `out`, then stop; a batch takes files of up to `bytes_per_batch`."""
     schema = spark.read.parquet(source).schema
     stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
