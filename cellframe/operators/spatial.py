@@ -59,12 +59,13 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polygons: DataFrame, i
     """
     id_cols = list(id_cols)
     bins = polygon_bins(polygons, id_cols, bin_res, geom_col)
+    if boundary:  # a point can lie on an edge that two parts share
+        points = points.withColumn("__row", F.monotonically_increasing_id())
     pcols = points.columns
     pts = points.withColumn("bin", C.point_cell(y, x, bin_res)).where(F.col("bin").isNotNull())
     pairs = pts.join(bins, "bin")
-    out_fields = [points.schema[c] for c in pcols] + [bins.schema[c] for c in id_cols]
-    schema = T.StructType(out_fields + [T.StructField("__part", T.IntegerType())])
-    in_cols = pcols + id_cols + ["part", "part_wkb"]
+    schema = T.StructType([points.schema[c] for c in pcols] + [bins.schema[c] for c in id_cols])
+    in_cols = pcols + id_cols + ["part_wkb"]
 
     def test(batches):
         for batch in batches:
@@ -87,11 +88,10 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polygons: DataFrame, i
             if len(idx) == 0:
                 continue
             sub = batch.take(pa.array(idx))
-            cols = [sub.column(c) for c in pcols + id_cols] + [sub.column("part")]
-            yield pa.RecordBatch.from_arrays(cols, names=pcols + id_cols + ["__part"])
+            yield pa.RecordBatch.from_arrays([sub.column(c) for c in pcols + id_cols], names=pcols + id_cols)
 
     matched = pairs.select(*in_cols).mapInArrow(test, schema)
-    return matched.drop("__part")
+    return matched.dropDuplicates(["__row", *id_cols]).drop("__row") if boundary else matched
 
 
 def cells_in_polygons(cells: DataFrame, cell_col: str, polygons: DataFrame, id_cols,

@@ -65,15 +65,20 @@ def cell_children(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_lookup(spark: SparkSession, tables_dir: str, cell="8429a1dffffffff") -> DataFrame:
-    """Range rows whose h8 lies in one given cell (resolution 0-8; id or hex text)."""
+    """Range rows whose h8 lies in one given cell (resolution 0-8; id or hex text).
+
+    The cells within a cell form one range of ids, so the scan can skip all row
+    groups outside it. An invalid or finer cell holds no rows.
+    """
     rc = read_table(spark, tables_dir, "range_cells")
     c = spark.range(1).select(
         (F.lit(cell).cast("bigint") if isinstance(cell, int) else C.parse_cell_text(F.lit(str(cell)))).alias("c"))
-    c = c.where(C.is_valid_cell("c") & (C.resolution("c") <= 8)).withColumn("r", C.resolution("c"))
-    # the ancestor of h8 at the parameter's resolution, computed per row
-    anc = F.col("h8").bitwiseAND(F.lit(~(0xF << 52))).bitwiseOR(F.shiftleft(F.col("r").cast("bigint"), 52)) \
-        .bitwiseOR(F.pow(F.lit(2.0), F.lit(3) * (F.lit(15) - F.col("r"))).cast("bigint") - F.lit(1))
-    return rc.crossJoin(F.broadcast(c)).where(anc == F.col("c")).select(*rc.columns)
+    found = c.where(C.is_valid_cell("c") & (C.resolution("c") <= 8)).select("c", C.resolution("c").alias("r")).first()
+    if found is None:
+        return rc.where(F.lit(False))
+    last = found.c & ~(0xF << 52) | 8 << 52  # digits below the cell's own are all 7
+    first = last & ~sum(7 << 3 * (15 - digit) for digit in range(found.r + 1, 9))
+    return rc.where(F.col("h8").between(first, last))
 
 
 def layer_value_max(spark: SparkSession, tables_dir: str) -> DataFrame:

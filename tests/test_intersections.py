@@ -4,6 +4,7 @@ import numpy as np
 
 from cellframe.functions import geom as G
 from cellframe.operators.intersections import intersecting_pairs
+from cellframe.operators.spatial import points_in_polygons
 from cellframe.plans import zones
 
 
@@ -27,3 +28,11 @@ def test_every_zone_stays(spark, tables_root):
     rows = zones.area_zone_intersections(spark, f"{tables_root}/sf0.001").collect()
     assert {r.area_id for r in rows} == {r.area_id for r in zones.read_table(spark, f"{tables_root}/sf0.001", "zones").collect()}
     assert len({(r.area_id, r.fid) for r in rows}) == len(rows)
+
+
+def test_point_on_a_shared_edge_matches_once(spark):
+    two = bytearray(G.multipolygon_wkb([[square(0, 0, 1)], [square(1, 0, 1)]]))
+    polygons = spark.createDataFrame([(1, two)], "area_id int, geom binary")
+    points = spark.createDataFrame([(1.0, 0.5), (1.0, 0.5), (0.5, 0.5), (3.0, 0.5)], "x double, y double")  # one row repeated
+    got = points_in_polygons(points, "x", "y", polygons, ["area_id"], boundary=True)
+    assert got.columns == ["x", "y", "area_id"] and sorted(r.x for r in got.collect()) == [0.5, 1.0, 1.0]
