@@ -105,6 +105,15 @@ def point_wkb(x, y):
     return struct.pack("<BIdd", 1, WKB_POINT, float(x), float(y))
 
 
+def geometry_wkb(gtype, parts):
+    """Little-endian WKB of what ``parse_wkb`` returned, in the same geometry type."""
+    if gtype == WKB_POINT:
+        return point_wkb(*parts[0][0][0])
+    if gtype == WKB_POLYGON:
+        return polygon_wkb(parts[0] if parts else [])
+    return multipolygon_wkb(parts)
+
+
 def bbox_of(parts):
     if not parts:
         return None

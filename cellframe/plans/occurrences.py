@@ -5,13 +5,15 @@ Each job takes (spark, tables_dir) where tables_dir holds ``occurrences.parquet`
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellframe.functions import cells as C
 from cellframe.sources import hexstore
-from cellframe.sources.tables import output_path, read_table
+from cellframe.sources.tables import output_path, read_table, written_once
 
 INDEX_RESOLUTIONS = list(range(0, 11))
 LAT, LON = "decimallatitude", "decimallongitude"
@@ -133,6 +135,54 @@ def occurrence_resume_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_index(spark, occ, output_path(spark, "occurrence_resume_index", tables_dir))
 
 
+REFRESH_COLUMNS = ["gbifid", "lastinterpreted", "species", LAT, LON]
+REFRESH_SCHEMA = f"gbifid bigint, lastinterpreted timestamp, species string, {LAT} double, {LON} double, h8 bigint, h10 bigint, h0 bigint"
+
+
+def latest_versions(occ: DataFrame) -> DataFrame:
+    """Each record's version with the latest lastinterpreted; copies of it count once."""
+    row = F.max_by(F.struct(*REFRESH_COLUMNS), "lastinterpreted").alias("row")
+    return occ.groupBy("gbifid").agg(row).select("row.*")
+
+
+def refresh_index(spark: SparkSession, path: str, arrived: DataFrame) -> None:
+    """Apply newly arrived versions of records to the index in `path`.
+
+    A record whose latest version has no valid coordinates leaves the index, and
+    one that moved leaves its old h0. Only partitions with changed records are
+    rewritten. Their new content is settled in a table of its own first, so a
+    run that was interrupted can be repeated; repeating a finished one changes
+    nothing. Versions must arrive in order: the index remembers no removed records.
+    """
+    index = spark.read.schema(REFRESH_SCHEMA).parquet(path)
+    latest = C.with_point_cells(latest_versions(arrived), LAT, LON, [8, 10, 0])
+    held = index.select("gbifid", F.col("lastinterpreted").alias("held_since"), F.col("h0").alias("old_h0"))
+    changes = written_once(
+        latest.join(held, "gbifid", "left").where(
+            F.when(F.col("held_since").isNull(), F.col("h0").isNotNull()).otherwise(F.col("lastinterpreted") > F.col("held_since"))),
+        "occurrence_changes")
+    touched = changes.select(F.explode(F.array("old_h0", "h0")).alias("h0")).where("h0 IS NOT NULL").distinct()
+    touched = [r.h0 for r in touched.collect()]  # at most one per base cell
+    if not touched:
+        return
+    kept = index.where(F.col("h0").isin(touched)).join(changes.select("gbifid"), "gbifid", "left_anti")
+    content = written_once(kept.unionByName(changes.where("h0 IS NOT NULL").select(*index.columns)), "occurrence_refresh_content")
+    hexstore.write_partitioned(content, path, ["h0"], only_given_partitions=True)
+    filled = {r.h0 for r in content.select("h0").distinct().collect()}
+    for h0 in set(touched) - filled:  # every record left: the partition becomes an empty file
+        content.drop("h0").limit(0).write.mode("overwrite").parquet(f"{path}/h0={h0}")
+
+
+def occurrence_refresh(spark: SparkSession, tables_dir: str, since: datetime = datetime(2025, 6, 1, tzinfo=UTC)) -> DataFrame:
+    """The occurrence index built from versions before `since`, brought up to date with the later ones."""
+    occ = read_table(spark, tables_dir, "occurrences").select(*REFRESH_COLUMNS)
+    path = output_path(spark, "occurrence_refresh", tables_dir)
+    later = F.col("lastinterpreted") >= F.lit(since)
+    hexstore.write_partitioned(index_points(latest_versions(occ.where(~later)), [8, 10, 0]), path, ["h0"])
+    refresh_index(spark, path, occ.where(later))
+    return spark.read.schema(REFRESH_SCHEMA).parquet(path).select(*REFRESH_COLUMNS, "h0", "h8", "h10")
+
+
 def occurrence_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, summed id length and target file count per h0 of the valid points."""
     occ = read_table(spark, tables_dir, "occurrences").select("gbifid", LAT, LON)

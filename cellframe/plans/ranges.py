@@ -10,7 +10,10 @@ from pyspark.sql import types as T
 
 from cellframe.functions import cells as C
 from cellframe.functions import geom as G
-from cellframe.sources.tables import read_table
+from cellframe.operators.polyfill import fill_parts, polygon_parts
+from cellframe.sources.containers import layer_features
+from cellframe.sources.hexstore import write_partitioned
+from cellframe.sources.tables import output_path, read_table
 
 THREATENED = ["VU", "EN", "CR"]
 # Threat categories from most to least severe.
@@ -151,6 +154,19 @@ def coverage_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.unionByName(b)
 
 
+RANGE_MAP = "taxon_id bigint, parent_taxon_id bigint, name string, rank string"
+
+
+def taxon_range_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range-map polygons of all containers as resolution-4 cells with their ancestors, written by h0."""
+    maps = layer_features(read_table(spark, tables_dir, "layer_files"), "ranges", RANGE_MAP)
+    taxon = ["taxon_id", "parent_taxon_id", "name", "rank"]
+    cells = fill_parts(polygon_parts(maps, taxon, "geometry"), 4, taxon)
+    path = output_path(spark, "taxon_range_index", tables_dir)
+    write_partitioned(cells.select(*taxon, F.col("cell").alias("h4"), *[C.parent("cell", r).alias(f"h{r}") for r in (3, 2, 1, 0)]), path, ["h0"])
+    return spark.read.schema(f"{RANGE_MAP}, h4 bigint, h3 bigint, h2 bigint, h1 bigint, h0 bigint").parquet(path)
+
+
 def most_severe_category(col: str = "category"):
     """Aggregate: the most severe listed category (CR first, EX last), null if none."""
     rank = F.array_position(F.array(*[F.lit(c) for c in SEVERITY]), F.col(col))

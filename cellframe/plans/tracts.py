@@ -123,6 +123,29 @@ def tract_zonal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumns({"area_ha_rows": F.col("rows") * F.lit(ha), "area_ha_cells": F.col("cells") * F.lit(ha)})
 
 
+def county_conservation_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Protected land per county, with the bird richness, stored carbon and poverty found on it.
+
+    Tracts, protected areas and layers meet on resolution-8 cells. Each side is
+    brought to one row a cell before the join, so overlaps count once.
+    """
+    from cellframe.plans.areas import area_cells
+
+    tracts = read_table(spark, tables_dir, "tracts")
+    owned = tract_fill(tracts, 8).join(tracts.select("fid", "statefp", "countyfp", _clean("poverty").alias("poverty")), "fid")
+    owned = owned.groupBy(F.col("cell").alias("h8"), "statefp", "countyfp").agg(F.avg("poverty").alias("poverty"))
+    protected = area_cells(read_table(spark, tables_dir, "areas"), 8).select("h8").distinct().withColumn("protected", F.lit(True))
+    of_layer = lambda name: F.avg(F.when(F.col("layer") == name, F.col("value")))
+    layers = read_table(spark, tables_dir, "cell_layers").where(F.col("layer").isin("richness_birds", "carbon_total")) \
+        .select("layer", "value", C.parse_cell_text("h8").alias("h8")).groupBy("h8") \
+        .agg(of_layer("richness_birds").alias("richness"), of_layer("carbon_total").alias("carbon"))
+    cells = owned.join(protected, "h8", "left").join(layers, "h8", "left")
+    inside = {name: F.avg(F.when(F.col("protected"), F.col(name))).alias(name) for name in ("richness", "carbon", "poverty")}
+    return cells.groupBy("statefp", "countyfp").agg(
+        F.count(F.lit(1)).alias("cells"), F.count("protected").alias("protected_cells"),
+        (F.count("protected") * F.lit(100.0 * G.CELL_KM2_RES8)).alias("protected_ha"), *inside.values())
+
+
 def _clean(col: str):
     return F.when(F.col(col) != F.lit(MISSING), F.col(col))
 

@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "overwrite",
-                      compression: str = "snappy", max_records_per_file: int | None = None) -> None:
-    """Write `df` as Parquet partitioned by `partition_by`, large partitions by several tasks."""
+                      compression: str = "snappy", max_records_per_file: int | None = None,
+                      only_given_partitions: bool = False) -> None:
+    """Write `df` as Parquet partitioned by `partition_by`, large partitions by several tasks.
+
+    With `only_given_partitions`, partitions that `df` has no rows of keep their files.
+    """
     partition_by = list(partition_by)
     writer = df.hint("rebalance", *partition_by).write.mode(mode)
     writer = writer.option("compression", compression)
+    if only_given_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.partitionBy(*partition_by).parquet(path)
