@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from cellframe.functions import geom as G
+from cellframe.functions import hexgrid as hg
 
 Part = list[np.ndarray]
 PAIRS_AT_ONCE = 1 << 20
@@ -44,6 +45,50 @@ def clip_parts(parts: list[Part], low: tuple[float, float], high: tuple[float, f
     return found
 
 
+def trim_part(rings: Part, low: np.ndarray, high: np.ndarray) -> Part:
+    """The part without vertices that do not matter inside a box; nothing if it lies beside the box.
+
+    Of a run of vertices beyond one side only the ends stay. Edges that reach into
+    the box are the original ones, so tests of points in it give the same answers.
+    """
+    kept = []
+    for ring in rings:
+        for axis, bound, sign in ((0, low, 1), (0, high, -1), (1, low, 1), (1, high, -1)):
+            beyond = (ring[:, axis] - bound[axis]) * sign < 0
+            if beyond.all():
+                break
+            ring = ring[~np.concatenate([[False], beyond[:-2] & beyond[1:-1] & beyond[2:], [False]])]
+        else:
+            kept.append(ring)
+            continue
+        if not kept:
+            return []
+    return kept
+
+
+def cell_boxes(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """South-west and north-east corners of boxes (lon, lat) that hold each cell and the centres of its descendants.
+
+    Next to a pole or the 180th meridian a box takes all longitudes.
+    """
+    lat, lon = hg.cell_to_latlng(cells)
+    reach = 2.5 * np.take(G.EDGE_KM, hg.cell_resolution(cells)) / G.KM_PER_DEG
+    edge = np.abs(lat) + reach
+    with np.errstate(divide="ignore"):
+        wide = np.where(edge < 89, reach / np.cos(np.radians(np.minimum(edge, 89))), np.inf)
+    wide = np.where(np.abs(lon) + wide < 180, wide, np.inf)
+    return np.column_stack([lon - wide, lat - reach]), np.column_stack([lon + wide, lat + reach])
+
+
+def around_cells(part_wkb: bytes, cells: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each cell that a part may reach into, with what matters of the part there."""
+    rings = G.parse_wkb(part_wkb)[1][0]
+    for cell, low, high in zip(cells.tolist(), *cell_boxes(cells)):
+        trimmed = trim_part(rings, low, high)
+        if trimmed:
+            yield cell, G.polygon_wkb(trimmed)
+
+
 def close_pairs(edges: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of edges (x1, y1, x2, y2) whose boxes meet, in blocks of bounded size."""
     low, high = np.minimum(edges[:, :2], edges[:, 2:]), np.maximum(edges[:, :2], edges[:, 2:])

@@ -5,8 +5,8 @@ The fill is split so that no single feature lands in one task:
 1. ``polygon_parts`` decodes each feature's WKB into one row per polygon part.
 2. Each part is covered by coarse cells (padded so that every fine cell whose
    centre can fall in the part has its ancestor in the cover); one row per
-   (part, cover cell) is emitted and the rows are hash-repartitioned, which
-   spreads a huge feature over many tasks.
+   (part, cover cell) is emitted, with only the edges that matter there, and the
+   rows are hash-repartitioned, which spreads a huge feature over many tasks.
 3. Each cover row emits its descendants whose centres lie inside the part.
    A cover cell whose centre is far from every ring emits all or none of its
    descendants without testing them. Every fine cell is emitted only by its
@@ -19,6 +19,7 @@ callers join attributes back by id.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellframe.functions import geom as G
+from cellframe.functions import rings as R
+
+BATCH_BYTES, BATCH_ROWS = 16 << 20, 10_000
 
 PART_FIELDS = [
     T.StructField("part", T.IntegerType()),
@@ -105,6 +109,18 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return pa.schema(fields)
 
 
+def sized_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows with a `part_wkb` as Arrow batches of a bounded number of bytes."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row["part_wkb"])
+        if size > BATCH_BYTES or len(held) >= BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(held, schema=schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema=schema)
+
+
 def cover_resolution(res: int, width_deg: float, height_deg: float, lat: float) -> int:
     """Coarse level for covering a part: cells about half the part's size.
 
@@ -168,24 +184,18 @@ def fill_parts(parts: DataFrame, res: int, id_cols, res_col: str | None = None,
     cover_arrow = _arrow_schema(cover_schema)
 
     def covers(batches):
-        for batch in batches:
-            d = batch.to_pydict()
-            out = {f.name: [] for f in cover_schema.fields}
-            for row in range(batch.num_rows):
-                r = d["__res"][row]
-                if r is None:
-                    continue
-                xmin, ymin, xmax, ymax = d["xmin"][row], d["ymin"][row], d["xmax"][row], d["ymax"][row]
-                rc = cover_resolution(r, xmax - xmin, ymax - ymin, (ymin + ymax) / 2.0)
-                cells = G.cover_cells(xmin, ymin, xmax, ymax, rc, pad_edges=1.5)
-                n = len(cells)
-                for c in id_cols:
-                    out[c].extend([d[c][row]] * n)
-                out["part"].extend([d["part"][row]] * n)
-                out["__res"].extend([r] * n)
-                out["cover"].extend(cells.tolist())
-                out["part_wkb"].extend([d["part_wkb"][row]] * n)
-            yield pa.RecordBatch.from_pydict(out, schema=cover_arrow)
+        def rows():
+            for batch in batches:
+                for row in batch.to_pylist():
+                    r = row["__res"]
+                    if r is None:
+                        continue
+                    xmin, ymin, xmax, ymax = row["xmin"], row["ymin"], row["xmax"], row["ymax"]
+                    rc = cover_resolution(r, xmax - xmin, ymax - ymin, (ymin + ymax) / 2.0)
+                    cells = G.cover_cells(xmin, ymin, xmax, ymax, rc, pad_edges=1.5)
+                    for cell, near in R.around_cells(row["part_wkb"], cells):
+                        yield {**{c: row[c] for c in id_cols}, "part": row["part"], "__res": r, "cover": cell, "part_wkb": near}
+        return sized_batches(rows(), cover_arrow)
 
     cover_rows = src.mapInArrow(covers, cover_schema)
     # cover rows are tiny but each expands into many cells, so adaptive

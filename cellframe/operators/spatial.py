@@ -17,11 +17,12 @@ from pyspark.sql import types as T
 
 from cellframe.functions import cells as C
 from cellframe.functions import geom as G
-from cellframe.operators.polyfill import _arrow_schema, polygon_parts
+from cellframe.functions import rings as R
+from cellframe.operators.polyfill import _arrow_schema, polygon_parts, sized_batches
 
 
 def polygon_bins(polygons: DataFrame, id_cols, bin_res: int, geom_col: str | None = None) -> DataFrame:
-    """(ids, part, bin, part_wkb): the bin cells covering each polygon part."""
+    """(ids, part, bin, part_wkb): the bin cells covering each polygon part, with the edges that matter in them."""
     id_cols = list(id_cols)
     parts = polygon_parts(polygons, id_cols, geom_col)
     src = parts.select(*id_cols, "part", "xmin", "ymin", "xmax", "ymax", "part_wkb")
@@ -33,17 +34,13 @@ def polygon_bins(polygons: DataFrame, id_cols, bin_res: int, geom_col: str | Non
     arrow = _arrow_schema(schema)
 
     def bins(batches):
-        for batch in batches:
-            d = batch.to_pydict()
-            out = {f.name: [] for f in schema.fields}
-            for row in range(batch.num_rows):
-                cells = G.cover_cells(d["xmin"][row], d["ymin"][row], d["xmax"][row], d["ymax"][row],
-                                      bin_res, pad_edges=1.5)
-                n = len(cells)
-                for c in id_cols + ["part", "part_wkb"]:
-                    out[c].extend([d[c][row]] * n)
-                out["bin"].extend(cells.tolist())
-            yield pa.RecordBatch.from_pydict(out, schema=arrow)
+        def rows():
+            for batch in batches:
+                for row in batch.to_pylist():
+                    cells = G.cover_cells(row["xmin"], row["ymin"], row["xmax"], row["ymax"], bin_res, pad_edges=1.5)
+                    for cell, near in R.around_cells(row["part_wkb"], cells):
+                        yield {**{c: row[c] for c in id_cols}, "part": row["part"], "bin": cell, "part_wkb": near}
+        return sized_batches(rows(), arrow)
 
     return src.mapInArrow(bins, schema)
 

@@ -4,7 +4,8 @@ import numpy as np
 
 from cellframe.functions import geom as G
 from cellframe.functions import hexgrid as hg
-from cellframe.operators.polyfill import _fill_one, cover_resolution
+from cellframe.functions import rings as R
+from cellframe.operators.polyfill import _fill_one, cover_resolution, fill_parts, polygon_parts
 
 SQUARE = np.array([[-122.5, 37.5], [-122.3, 37.5], [-122.3, 37.7], [-122.5, 37.7], [-122.5, 37.5]])
 HOLE = np.array([[-122.45, 37.55], [-122.4, 37.55], [-122.4, 37.6], [-122.45, 37.6], [-122.45, 37.55]])
@@ -50,8 +51,43 @@ def test_halves_tile_the_whole():
     assert set(a.tolist()) | set(b.tolist()) == set(whole.tolist())
 
 
-def test_bowtie_runs():
-    assert len(fill([BOWTIE], 8)) >= 0
+def test_bowtie_matches_brute_force():
+    assert sorted(fill([BOWTIE], 8)) == sorted(brute([BOWTIE], 8))
+
+
+def test_trimmed_parts_answer_alike_in_their_cells():
+    rng = np.random.default_rng(3)
+    turn = np.linspace(0, 2 * np.pi, 20001)
+    size = 1 + 0.3 * np.sin(40 * turn) + 0.05 * rng.random(len(turn))
+    for lon, lat in ((-120, 40), (179, -10), (20, 86)):
+        ring = np.column_stack([lon + size * np.cos(turn), lat + size * np.sin(turn)])
+        ring[-1] = ring[0]
+        part = [ring, ring[0] + (ring - ring[0]) * 0.3]
+        cells = G.cover_cells(*G.bbox_of([part]), 4, pad_edges=1.5)
+        trimmed = dict(R.around_cells(G.polygon_wkb(part), cells))
+        points = rng.uniform(ring.min(axis=0), ring.max(axis=0), (3000, 2))
+        home = hg.latlng_to_cell(points[:, 1], (points[:, 0] + 180) % 360 - 180, 4)
+        want = G.points_in_part(*points.T, part, boundary=True)
+        for cell in np.unique(home):
+            here = home == cell
+            near = G.parse_wkb(trimmed[cell])[1][0] if cell in trimmed else []
+            assert (G.points_in_part(*points[here].T, near, boundary=True) == want[here]).all()
+    assert max(map(len, trimmed.values())) <= len(G.polygon_wkb(part))
+
+
+def test_a_polygon_of_a_million_vertices(spark):
+    turn = np.linspace(0, 2 * np.pi, 1_000_001)
+    size = 1 + 0.2 * np.sin(3000 * turn)
+    ring = np.column_stack([-120 + 2 * size * np.cos(turn), 40 + size * np.sin(turn)])
+    ring[-1] = ring[0]
+    parts = polygon_parts(spark.createDataFrame([(1, bytearray(G.polygon_wkb([ring])))], "fid int, geom binary"), ["fid"])
+    got = np.array([r.cell for r in fill_parts(parts, 6, ["fid"]).select("cell").collect()])
+    cells = G.cover_cells(*G.bbox_of([[ring]]), 6)
+    lat, lon = hg.cell_to_latlng(cells)
+    angle = np.arctan2(lat - 40, (lon + 120) / 2)  # the curve is a circle with waves in these coordinates
+    inside = np.hypot(lat - 40, (lon + 120) / 2) < 1 + 0.2 * np.sin(3000 * angle)
+    # a chord of the curve may pass a centre on the other side, hence the small allowance
+    assert len(np.setxor1d(got, cells[inside])) <= 2 and len(np.unique(got)) == len(got) > 500
 
 
 def test_wkb_round_trip():
