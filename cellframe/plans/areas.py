@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,7 +41,7 @@ def area_hex_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = area_cells(areas, 8)
     out = cells.join(areas.select(*AREA_ATTRS), "fid").select(*AREA_ATTRS, "h8", C.parent("h8", 0).alias("h0"))
     path = output_path(spark, "area_hex_index", tables_dir)
-    out.write.mode("overwrite").partitionBy("h0").parquet(path)
+    hexstore.write_partitioned(out, path, ["h0"])
     return spark.read.parquet(path).select(*AREA_ATTRS, "h8", F.col("h0").cast("bigint"))
 
 
@@ -295,7 +296,7 @@ def area_code_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lookup domain written as its own ZSTD Parquet table; rows written per domain.
 
-    A domain whose write fails is reported with null rows and the others go on.
+    A domain whose write fails is logged and reported with null rows, and the others go on.
     """
     codes = read_table(spark, tables_dir, "area_codes")
     root = output_path(spark, "lookup_extract", tables_dir)
@@ -308,6 +309,7 @@ def lookup_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .option("compression", "zstd").parquet(path)
             done.append((d, path))
         except Exception:
+            logging.exception("could not write the code list %s", d)
             done.append((d, None))
     frames = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(d).alias("domain"), "rows")
               if p else spark.createDataFrame([(d, None)], "domain string, rows bigint") for d, p in done]

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellframe.functions import cells as C
 from cellframe.functions import geom as G
@@ -49,22 +46,22 @@ def cell_coarsen(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("h8").alias("n8")).select("taxon_id", "h6", C.parent("h6", 0).alias("h0"), "n8")
 
 
-def _children_udf(res: int):
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def kids(c: pd.Series) -> pd.Series:
-        out = []
-        for v in c:
-            out.append(None if pd.isna(v) else G.children(np.array([int(v)], dtype=np.int64), res)[1].tolist())
-        return pd.Series(out)
-
-    return kids
+def children(cell: str, from_res: int, to_res: int):
+    """Array of a cell's descendants: every choice of the digits between the two resolutions that is a valid cell."""
+    finer = F.col(cell) + F.lit(to_res - from_res) * F.lit(1 << 52)
+    unused = F.lit((1 << 3 * (C.MAX_RES - from_res)) - (1 << 3 * (C.MAX_RES - to_res)))
+    choices = [0]
+    for res in range(from_res + 1, to_res + 1):
+        choices = [c | digit << 3 * (C.MAX_RES - res) for c in choices for digit in range(7)]
+    digits = F.array(*[F.lit(c).cast("bigint") for c in choices])
+    return F.filter(F.transform(digits, lambda d: (finer - unused).bitwiseOR(d)), C.is_valid_cell)
 
 
 def cell_children(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolution-10 children of the distinct cells of critically endangered ranges."""
     rc = read_table(spark, tables_dir, "range_cells")
     cells = rc.where(F.col("category") == "CR").select("h8").distinct()
-    return cells.select("h8", F.explode(_children_udf(10)(F.col("h8"))).alias("h10"))
+    return cells.select("h8", F.explode(children("h8", 8, 10)).alias("h10"))
 
 
 def cell_lookup(spark: SparkSession, tables_dir: str, cell="8429a1dffffffff") -> DataFrame:
@@ -135,11 +132,15 @@ def range_richness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def species_layer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Layer values inside each species range: rows, matched cells and mean value."""
+    """Layer values inside each species range: rows, matched cells and mean value.
+
+    Layer rows are summed per cell before the join, so a crowded cell meets each range once.
+    """
     rc = read_table(spark, tables_dir, "range_cells").select("taxon_id", "h8").distinct()
-    lay = layers_with_cells(spark, tables_dir).select("layer", "year", "value", "h8")
-    return rc.join(lay, "h8").groupBy("taxon_id", "layer", "year").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("h8").alias("cells"), F.avg("value").alias("mean_value"))
+    per_cell = layers_with_cells(spark, tables_dir).groupBy("h8", "layer", "year").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("value").alias("total"), F.count("value").alias("values"))
+    return rc.join(per_cell, "h8").groupBy("taxon_id", "layer", "year").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("cells"), F.try_divide(F.sum("total"), F.sum("values")).alias("mean_value"))
 
 
 def coverage_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

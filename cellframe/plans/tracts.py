@@ -80,34 +80,29 @@ def tract_cell_density(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("aland") != 0, F.col("cells") / land).alias("cells_per_land_km2"))
 
 
-def _points_to_tracts(occ: DataFrame, tracts: DataFrame) -> DataFrame:
-    """Valid points with the fid of the tract whose cell set holds their resolution-10 cell.
+def _species_in_tracts(occ: DataFrame, tracts: DataFrame) -> DataFrame:
+    """(geoid, species, n): valid points by species and by the tract that holds their resolution-10 cell.
 
-    Cell membership is decided on the distinct cells only: a cell belongs to a
-    tract when its centre lies inside the tract, which is what a fill tests.
+    Points are counted per cell and species first. A cell belongs to a tract when
+    its centre lies inside the tract, which is what a fill tests.
     """
-    pts = valid_points(occ).withColumn("h10", C.point_cell(LAT, LON, 10))
-    owner = cells_in_polygons(pts, "h10", tracts.select("fid", "geom"), ["fid"], bin_res=5, geom_col="geom")
-    return pts.join(owner, "h10")
+    pts = valid_points(occ).groupBy(C.point_cell(LAT, LON, 10).alias("h10"), "species").agg(F.count(F.lit(1)).alias("n"))
+    owner = cells_in_polygons(pts, "h10", tracts.select("geoid", "geom"), ["geoid"], bin_res=5, geom_col="geom")
+    return pts.join(owner, "h10").groupBy("geoid", "species").agg(F.sum("n").alias("n"))
 
 
 def tract_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrence points and distinct species per tract via resolution-10 cells."""
     occ = read_table(spark, tables_dir, "occurrences").select(LAT, LON, "species")
-    tracts = read_table(spark, tables_dir, "tracts")
-    hits = _points_to_tracts(occ, tracts)
-    return hits.groupBy("fid").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("species").alias("n_species")) \
-        .join(tracts.select("fid", "geoid"), "fid").select("geoid", "n", "n_species")
+    hits = _species_in_tracts(occ, read_table(spark, tables_dir, "tracts"))
+    return hits.groupBy("geoid").agg(F.sum("n").alias("n"), F.count("species").alias("n_species"))
 
 
 def species_per_tract(spark: SparkSession, tables_dir: str, taxon_class: str = "Aves") -> DataFrame:
     """Distinct species (null counting as one) of one class observed per tract."""
-    occ = read_table(spark, tables_dir, "occurrences").select(LAT, LON, "species", "class")
-    occ = occ.where(F.col("class") == taxon_class)
-    tracts = read_table(spark, tables_dir, "tracts")
-    hits = _points_to_tracts(occ, tracts).select("fid", "species").distinct()
-    return hits.groupBy("fid").agg(F.count(F.lit(1)).alias("species")) \
-        .join(tracts.select("fid", "geoid"), "fid").select("geoid", "species")
+    occ = read_table(spark, tables_dir, "occurrences").where(F.col("class") == taxon_class).select(LAT, LON, "species")
+    hits = _species_in_tracts(occ, read_table(spark, tables_dir, "tracts"))
+    return hits.groupBy("geoid").agg(F.count(F.lit(1)).alias("species"))
 
 
 def tract_zonal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
