@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellframe.functions import cells as C
@@ -20,11 +20,14 @@ DISTRICT = "area_id bigint, name string, aland bigint, awater bigint"
 BOX = "xmin double, ymin double, xmax double, ymax double"
 
 
-@F.pandas_udf(BOX)
-def bounding_box(wkb: pd.Series) -> pd.DataFrame:
-    """Extent of a WKB geometry; all null for a null or empty one."""
-    boxes = [G.bbox_of(G.parse_wkb(value)[1]) or [None] * 4 for value in wkb]
-    return pd.DataFrame(boxes, columns=["xmin", "ymin", "xmax", "ymax"], dtype=float)
+def bounding_box(wkb: str) -> Column:
+    """Extent of a WKB geometry column; all null for a null or empty geometry."""
+    @F.pandas_udf(BOX)
+    def extent(values: pd.Series) -> pd.DataFrame:
+        boxes = [G.bbox_of(G.parse_wkb(value)[1]) or [None] * 4 for value in values]
+        return pd.DataFrame(boxes, columns=["xmin", "ymin", "xmax", "ymax"], dtype=float)
+
+    return extent(wkb)
 
 
 def shapefile_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
