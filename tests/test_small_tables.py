@@ -3,6 +3,7 @@
 import io
 import struct
 import zipfile
+import zlib
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ SCHEMAS = {
     "divisions": "id string, subtype string, country string, region string, names struct<primary:string, common:map<string,string>>, geometry binary",
     "range_cells": "taxon_id long, sci_name string, category string, h8 long, h0 long",
     "cell_layers": "layer string, year int, value double, h8 string, h0 string",
+    "raster_files": "path string, content binary",
     "shape_files": "path string, content binary",
     "zones": "area_id int, city string, state string, grade string, label string, residential boolean, geom binary",
     "sites": "ramsarid int, site_name string, country string, area_ha double, designated int",
@@ -126,6 +128,47 @@ def test_warp_takes_the_pixel_at_each_centre(run, step, per_pixel):
         assert abs(x * 120 - (c - 6 + 0.5)) <= 0.5 + 1e-9 and abs(y * 120 - (r - 6 + 0.5)) <= 0.5 + 1e-9
 
 
+def geotiff(values, nodata, deflate, tile=16):
+    """A tiled raster of 0.5 degree pixels from 10 W, 50 N; values has the shape (rows, columns, bands)."""
+    height, width, bands = values.shape
+    down, across = -(-height // tile), -(-width // tile)
+    padded = np.zeros((down * tile, across * tile, bands), values.dtype)
+    padded[:height, :width] = values
+    tiles = [padded[r * tile:(r + 1) * tile, c * tile:(c + 1) * tile].tobytes() for r in range(down) for c in range(across)]
+    tiles = [zlib.compress(t) for t in tiles] if deflate else tiles
+    offsets = np.cumsum([8, *map(len, tiles)])
+    tags = [(256, "u2", [width]), (257, "u2", [height]), (258, "u2", [values.itemsize * 8] * bands), (259, "u2", [8 if deflate else 1]), (277, "u2", [bands]),
+            (322, "u2", [tile]), (323, "u2", [tile]), (324, "u4", offsets[:-1]), (325, "u4", [*map(len, tiles)]), (339, "u2", [3 if values.dtype.kind == "f" else 1] * bands),
+            (33550, "f8", [0.5, 0.5, 0]), (33922, "f8", [0, 0, 0, -10, 50, 0]), (42113, "S1", [*map(chr, f"{nodata}\0".encode())])]
+    codes = {"S1": 2, "u2": 3, "u4": 4, "f8": 12}
+    entries, extra, start = b"", b"", int(offsets[-1]) + 2 + 12 * len(tags) + 4
+    for tag, kind, content in tags:
+        data = np.array(content, "<" + kind).tobytes()
+        entries += struct.pack("<HHI", tag, codes[kind], len(content)) + (data.ljust(4, b"\0") if len(data) <= 4 else struct.pack("<I", start + len(extra)))
+        extra += data if len(data) > 4 else b""
+    return b"II*\0" + struct.pack("<I", offsets[-1]) + b"".join(tiles) + struct.pack("<H", len(tags)) + entries + bytes(4) + extra
+
+
+@pytest.mark.parametrize("band", [1, 2])
+def test_raster_pixels(run, band):
+    codes = np.arange(20 * 35, dtype="u1").reshape(20, 35, 1)
+    floats = np.random.default_rng(4).random((17, 16, 2)).astype("<f4")
+    floats[0, 0], floats[1, 1] = -9999, np.nan
+    files = {"a.tif": (codes, 255, True), "b.tif": (floats, -9999, False)}
+    got = run(lambda s, d: pixels.geotiff_decode(s, d, band), raster_files=[{"path": p, "content": bytearray(geotiff(*f))} for p, f in files.items()])
+    want = []
+    for path, (values, nodata, _) in files.items():
+        for (r, c), v in np.ndenumerate(values[..., band - 1]) if band <= values.shape[2] else ():
+            want.append((path, -10 + (c + 0.5) / 2, 50 - (r + 0.5) / 2, None if v == nodata or v != v else float(v)))
+    assert got == sorted(want, key=repr)
+
+
+def test_clip_keeps_pixels_on_the_region_s_edge_once(run):
+    states = [{"statefp": s, "fid": k, "geom": polygon(square(x, 0, 1))} for k, (s, x) in enumerate((("06", 0), ("06", 1), ("32", 2)))]
+    places = [{"source": "s", "layer": "l", "x": x, "y": 0.5, "z": 1.0} for x in (-0.5, 0.0, 0.5, 1.0, 2.0, 2.5)]
+    assert run(pixels.pixel_clip, ["x"], tracts=states, pixels=places) == [(0.0,), (0.5,), (1.0,), (2.0,)]
+
+
 def test_theme_ranks(run):
     rows = [{"geoid": str(k), "poverty": p, "unemployment": 1.0, "no_vehicle": -999.0 if k == 3 else float(k)} for k, p in enumerate([5.0, 5.0, 9.0, 1.0])]
     got = run(tracts.tract_theme_ranks, ["geoid", "rank_poverty", "rank_no_vehicle", "overall", "flag_poverty"], tracts=rows)
