@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cellframe.llm import classmodel
-from cellframe.llm.classmodel import exchange_classes, learn_classes, text_scores, token_counts
+from cellframe.llm.classmodel import exchange_classes, learn_classes, text_scores, token_counts, token_streams
 
 
 def test_classes_find_alternating_groups():
@@ -50,6 +51,31 @@ def test_scores_equal_plain_counting(spark, monkeypatch, frequent):
     assert first.sum() + 10 ** model.transition[-1, -1] <= 1 + 1e-9
 
 
+@pytest.mark.parametrize("frequent", [100_000, 12])
+def test_every_training_word_has_a_class(spark, monkeypatch, frequent):
+    monkeypatch.setattr(classmodel, "FREQUENT", frequent)
+    monkeypatch.setattr(classmodel, "CLUSTERED", 10)
+    random.seed(3)
+    kinds = [[f"{side}{k}" for k in range(5)] + [f"{side}rare{k}" for k in range(60)] for side in "ab"]
+    pick = lambda side: random.choice(kinds[side][:5] if random.random() < 0.7 else kinds[side][5:])
+    texts = [" ".join(pick(k % 2) for k in range(40)) for _ in range(150)]  # words of the two kinds take turns
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    counts = token_counts(training)
+    model = learn_classes(training, counts)
+    key = {w: int(next(token_streams(pa.array([w])))[1][0]) for side in kinds for w in side}
+    of = {r.key: r["class"] for r in model.placed.collect()} | dict(zip(model.words[:-1].tolist(), model.classes.tolist()))
+    classes = [{of[key[w]] for w in side} for side in kinds]
+    assert max(of.values()) < classmodel.CLASSES and not classes[0] & classes[1]
+    c = Counter(of[key[w]] for t in texts for w in t.split())
+    assert model.sizes.tolist() == [c[k] for k in range(classmodel.CLASSES)] + [0, len(texts)]
+    c = Counter(w for t in texts for w in t.split())
+    # a text's score is that of its transitions and of each word's share of its class
+    for r in text_scores(training, counts, model).limit(20).collect():
+        path = [classmodel.CLASSES + 1, *(of[key[w]] for w in r.text.split()), classmodel.CLASSES + 1]
+        shares = sum(math.log10(c[w] / model.sizes[of[key[w]]]) for w in r.text.split())
+        assert r.score == pytest.approx(shares + sum(model.transition[a, b] for a, b in zip(path, path[1:])))
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     counts = token_counts(empty)
