@@ -81,12 +81,13 @@ class PieceEncoder:
     The vocabulary's split pattern always cuts before a single space between two
     other characters, so such a piece has the same ids in any text. Pieces not
     known yet are encoded in short lines, and cut apart where a token opens with
-    a space.
+    a space. The names of added tokens stand for these tokens anywhere in a text,
+    so texts that have one are encoded in one go.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
         self.known: dict[str, bytes] = {}
@@ -94,12 +95,21 @@ class PieceEncoder:
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def has_added(self, text: str) -> bool:
+        return any(name in text for name in self.added)
+
+    def lines(self, new: list[str]) -> Iterator[str]:
+        """Pieces in lines, but alone where a line would make up the name of an added token."""
+        for k in range(0, len(new), PIECES_IN_LINE):
+            line = " " + " ".join(new[k : k + PIECES_IN_LINE])
+            yield from [" " + piece for piece in new[k : k + PIECES_IN_LINE]] if self.has_added(line) else [line]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        rests = [text.split(" ") for text in texts]
+        rests = [[text] if self.has_added(text) else text.split(" ") for text in texts]
         firsts = [p.pop(0) for p in rests]
         new = [p for p in set().union(*rests).difference(self.known) if p and not p[0].isspace() and not p[-1].isspace()]
         if new:
-            ids = np.concatenate([self.ids(" " + " ".join(new[k : k + PIECES_IN_LINE])) for k in range(0, len(new), PIECES_IN_LINE)])
+            ids = np.concatenate([self.ids(line) for line in self.lines(new)])
             data, cuts = ids.tobytes(), [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
             self.known.update(zip(new, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
         out = []

@@ -71,15 +71,18 @@ def definition():
         return file.read()
 
 
-def test_pieces_encode_like_whole_texts(definition):
+@pytest.mark.parametrize("added", [[], ["a word"]])
+def test_pieces_encode_like_whole_texts(definition, added):
     whole = Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
+    whole.add_tokens(added)
+    definition = whole.to_str()
     random.seed(3)
     texts = []
     for _ in range(6000):
         texts.append("".join(random.choices([" ", " ", "\n", "\t", "a", "it's", "é", "12", ",", " ", "\x85", "\x1c", "<|endoftext|>", "word", "日本"], k=random.randrange(9))))
     for text, ids in zip(texts, piece_encoder(definition).encode(texts), strict=True):
         assert np.frombuffer(ids, np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    assert 50256 in np.frombuffer(piece_encoder(definition).encode(["a <|endoftext|> </s> b"])[0], np.uint32)
 
 
 def test_token_table_round_trip(spark, tmp_path, definition):
