@@ -23,6 +23,8 @@ from cellframe.sources.tables import read_table
 SEED_WORDS = 3
 COMMON = 20
 MIN_SCORE = 0.5
+#: So many aligned words are a copied passage, however long the item is.
+COPIED_WORDS = 50
 ITEM_WORDS_AT_ONCE = 1 << 20
 CELLS_AT_ONCE = 1 << 22
 
@@ -151,19 +153,21 @@ def passage_scores(items: Items, words: Words, hashes: np.ndarray) -> tuple[np.n
 def leaked_items(text: Column, items: Items, id_type: str, min_score: float = MIN_SCORE) -> Column:
     """The items that a text contains whole or edited, each once: array of (item_id, score).
 
-    A text is searched whole. Null and empty texts contain none, and items of
+    An item also counts if ``COPIED_WORDS`` of its words align, even where these
+    are a smaller share of it than ``min_score``. A text is searched whole. Null and empty texts contain none, and items of
     fewer than three words are not looked for.
     """
 
     schema = f"array<struct<item_id: {id_type}, score: double>>"
     kind = to_arrow_type(DataType.fromDDL(schema))
+    least = np.minimum(min_score, COPIED_WORDS / np.maximum(1, np.diff(items.first)))
 
     @F.arrow_udf(schema)
     def search(texts: pa.Array) -> pa.Array:
         out: list[dict] = [{} for _ in range(len(texts))]
         for first, piece in pieces(texts):
             for doc, item, score in zip(*passage_scores(items, *_hashed(piece))):
-                if score >= min_score:
+                if score >= least[item]:
                     found = out[first + doc]
                     found[item] = max(score, found.get(item, 0.0))
         return pa.array([[{"item_id": items.ids[i], "score": float(s)} for i, s in sorted(x.items())] for x in out], kind)

@@ -44,3 +44,15 @@ def test_leaks(spark):
     clean = without_leaks(docs, benchmark)
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [203, 204, 205, 206]
     assert without_leaks(docs, benchmark.limit(0)).count() == len(rows) and with_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_long_passage_of_a_longer_item(spark):
+    random.seed(4)
+    prose = lambda n: ["".join(random.choices("abcdefgh", k=6)) for _ in range(n)]
+    item = prose(500)
+    texts = [prose(300) + item[a:b] + prose(300) for a, b in ((0, 200), (150, 350), (440, 500), (100, 120))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.row.doc_id: [x.item_id for x in r.leaks] for r in with_leaks(docs, benchmark).collect()}
+    assert got == {0: [7], 1: [7], 2: [7], 3: []}
+    assert [r.doc_id for r in without_leaks(docs, benchmark).collect()] == [3]
