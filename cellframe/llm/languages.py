@@ -21,6 +21,10 @@ EXCERPT_CHARS = 200
 LANE = 512
 #: Characters of evidence that the score is based on.
 EVIDENCE = 20
+#: A text is in none of the languages if it takes so many times the bits of an ordinary text.
+FOREIGN = 2.5
+#: Phrases that don't count for this, so that a few letters are no evidence.
+FREE_PHRASES = 2
 
 
 def language_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
@@ -136,11 +140,27 @@ def cross_parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(samples)
 
 
-def language(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
+def entropy_limits(samples: tuple[tuple[str, str], ...]) -> list[float]:
+    """The most bits for each character that a text of each language can take.
+
+    One half of a sample's excerpts is parsed by the other, and the median of
+    their entropies is that of an ordinary text.
+    """
+    limits = []
+    for lang, sample in samples:
+        excerpts = [e for e in sample.split("\0") if e]
+        halves = excerpts[::2], excerpts[1::2]
+        found = [CrossParser(((lang, "\0".join(a)),)).entropies(b) for a, b in (halves, halves[::-1]) if a and b]
+        limits.append(FOREIGN * float(np.median(np.concatenate(found))) if found else np.inf)
+    return limits
+
+
+def language(text: Column, samples: tuple[tuple[str, str], ...], limits: list[float] | None = None) -> Column:
     """The language of a whole text and a score from 0 to 1: struct (lang, score).
 
     ``und`` with score 0 where the text is null or has no letter, or where no
-    language was learned. The score is near 1 where the best language is clearly
+    language was learned, or where the text takes more bits than the ``limits`` of
+    its best language allow. The score is near 1 where the best language is clearly
     ahead, and near an even share where all fit alike.
     """
 
@@ -156,6 +176,11 @@ def language(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
                 ahead = 2.0 ** (-EVIDENCE * (bits - bits.min(axis=1, keepdims=True)))
                 lang[at] = np.array(parser.languages, object)[bits.argmin(axis=1)]
                 score[at] = 1 / ahead.sum(axis=1)
+                if limits is not None:
+                    best = bits.argmin(axis=1)
+                    free = FREE_PHRASES * parser.bits[best] / np.array([len(t) for _, t in rows])
+                    foreign = at[bits.min(axis=1) - free > np.array(limits)[best]]
+                    lang[foreign], score[foreign] = UNKNOWN, 0
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang", "score"])
 
     return identify(text)
@@ -168,7 +193,7 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 
 def known_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
     """The documents whose language is one of the learned ones, with all their columns."""
-    return docs.where(language(F.col("text"), samples)["lang"] != UNKNOWN)
+    return docs.where(language(F.col("text"), samples, entropy_limits(samples))["lang"] != UNKNOWN)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

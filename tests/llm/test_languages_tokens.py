@@ -56,6 +56,14 @@ def test_held_out_languages(spark):
     assert known_languages(docs, ()).count() == 0 and known_languages(docs.limit(0), samples).count() == 0
 
 
+def test_texts_in_other_languages_go(spark):
+    rows = [(i, prose(lang, 5 + i % 60, i), lang) for i in range(300) for lang in SYLLABLES]
+    samples = language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["Все люди рождаются свободными и равными", "すべての人間は、生まれながらにして自由", "katomi", "a", prose("bb", 400, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in known_languages(docs, samples).collect()) == [2, 3, 4]
+
+
 def test_codes_give_every_id_alone():
     ids = np.concatenate([np.random.default_rng(1).integers(0, 1 << bits, 900 * BLOCK // 8, np.uint32) for bits in (3, 8, 9, 16, 20, 32)])
     np.random.default_rng(2).shuffle(ids)
