@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Everything in ASCII that is neither a letter nor a digit.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-HASHED_AT_ONCE = 1 << 20
+HASHED_AT_ONCE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -35,7 +35,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def pieces(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def pieces(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about ``most_bytes`` together, with the index of their first; a longer text comes alone."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -62,9 +62,12 @@ def find_words(texts: pa.Array, apart: np.ndarray = SPACE) -> Words:
     return Words(data, begin, np.flatnonzero(word & ~after) + 1, np.searchsorted(begin, offsets))
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2^64, and a random odd value for each byte."""
+    """Powers of an odd base and of its inverse modulo 2^64, and a random odd value for each byte.
+
+    Only the last table is kept: workers live on after a stage, and what they hold adds up.
+    """
     n = 1 << bits
     up, down = np.full(n, BASE, np.uint64), np.full(n, pow(BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
@@ -87,7 +90,7 @@ def word_hashes(words: Words) -> np.ndarray:
         low = words.begin[at]
         stop = max(at + 1, int(np.searchsorted(words.end, low + HASHED_AT_ONCE, "right")))
         high = words.end[stop - 1]
-        up, down, values = _powers(max(12, int(high - low).bit_length()))
+        up, down, values = _powers(max(HASHED_AT_ONCE.bit_length(), int(high - low).bit_length()))
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(values[words.data[low:high]] * up[: high - low], out=sums[1:])
         begin, end = words.begin[at:stop] - low, words.end[at:stop] - low
