@@ -298,3 +298,28 @@ def descendant_counts(cells, res):
     zero_digits = ((cells & np.int64((1 << 45) - 1)) >> (3 * (hg.MAX_RES - parent_res))) == 0
     pent = hg.IS_PENTAGON[bc] & zero_digits
     return np.where(pent, 1 + 5 * (7 ** k - 1) // 6, 7 ** k).astype(np.int64)
+
+
+def neighbours(cells):
+    """Pairs (cell, neighbour) over every shared edge, from an array of cells of one resolution.
+
+    A neighbour is what lies one cell's width away from the centre in the grid of
+    the cell's face. A pentagon's five are found by looking in more directions.
+    """
+    cells = np.asarray(cells, dtype=np.int64)
+    if len(cells) == 0:
+        return cells, cells
+    res_arr, bc, digits = hg._unpack(cells)
+    res = int(res_arr[0])
+    pentagon = descendant_counts(cells, res + 1) == 6
+    face, i, j, k = hg._cells_to_face_ijk(res_arr, bc, digits, res)
+    x, y = hg._ijk_to_hex2d(i, j, k)
+    found = []
+    for some, directions in ((~pentagon, 6), (pentagon, 30)):
+        for angle in np.arange(directions) * (math.tau / directions) if some.any() else ():
+            other = hg.latlng_to_cell_rad(*hg._hex2d_to_geo(x[some] + math.cos(angle), y[some] + math.sin(angle), face[some], res), res)
+            found.append(np.column_stack([cells[some], other]))
+    pairs = np.concatenate(found)
+    if pentagon.any():
+        pairs = np.unique(pairs, axis=0)
+    return pairs[:, 0], pairs[:, 1]

@@ -89,6 +89,15 @@ def around_cells(part_wkb: bytes, cells: np.ndarray) -> Iterator[tuple[int, byte
             yield cell, G.polygon_wkb(trimmed)
 
 
+def unbroken(part_wkb: bytes, west: float, south: float, east: float, north: float) -> Iterator[tuple[bytes, tuple[float, float, float, float]]]:
+    """A part and its box, or its pieces and theirs where the part crosses the 180th meridian."""
+    if east - west <= 180:
+        yield part_wkb, (west, south, east, north)
+        return
+    for piece in split_antimeridian(G.parse_wkb(part_wkb)[1]):
+        yield G.polygon_wkb(piece), G.bbox_of([piece])
+
+
 def close_pairs(edges: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of edges (x1, y1, x2, y2) whose boxes meet, in blocks of bounded size."""
     low, high = np.minimum(edges[:, :2], edges[:, 2:]), np.maximum(edges[:, :2], edges[:, 2:])

@@ -12,6 +12,9 @@ The fill is split so that no single feature lands in one task:
    descendants without testing them. Every fine cell is emitted only by its
    own ancestor, so a part never yields a cell twice.
 
+A step of over 180 degrees between two vertices means that a part crosses the
+180th meridian. Such a part is cut there first, and its pieces are filled.
+
 Attributes never travel through the fill: the result is (ids, part, cell) and
 callers join attributes back by id.
 """
@@ -190,11 +193,11 @@ def fill_parts(parts: DataFrame, res: int, id_cols, res_col: str | None = None,
                     r = row["__res"]
                     if r is None:
                         continue
-                    xmin, ymin, xmax, ymax = row["xmin"], row["ymin"], row["xmax"], row["ymax"]
-                    rc = cover_resolution(r, xmax - xmin, ymax - ymin, (ymin + ymax) / 2.0)
-                    cells = G.cover_cells(xmin, ymin, xmax, ymax, rc, pad_edges=1.5)
-                    for cell, near in R.around_cells(row["part_wkb"], cells):
-                        yield {**{c: row[c] for c in id_cols}, "part": row["part"], "__res": r, "cover": cell, "part_wkb": near}
+                    for piece, (xmin, ymin, xmax, ymax) in R.unbroken(row["part_wkb"], row["xmin"], row["ymin"], row["xmax"], row["ymax"]):
+                        rc = cover_resolution(r, xmax - xmin, ymax - ymin, (ymin + ymax) / 2.0)
+                        cells = G.cover_cells(xmin, ymin, xmax, ymax, rc, pad_edges=1.5)
+                        for cell, near in R.around_cells(piece, cells):
+                            yield {**{c: row[c] for c in id_cols}, "part": row["part"], "__res": r, "cover": cell, "part_wkb": near}
         return sized_batches(rows(), cover_arrow)
 
     cover_rows = src.mapInArrow(covers, cover_schema)
@@ -262,7 +265,8 @@ def _fill_one(cover, res, rings, hg, count_only=False):
         lat_scale = max(0.05, math.cos(math.radians(float(np.mean(clat)))))
         reach_deg = 2.5 * G.EDGE_KM[level] / G.KM_PER_DEG
         dist = _distance_to_rings(clng, clat, rings, lat_scale)
-        far = dist > reach_deg
+        # a cell over the 180th meridian has descendants on its other side, so it is never far
+        far = (dist > reach_deg) & (np.abs(clng) + reach_deg / lat_scale < 180)
         if far.any():
             inside = G.points_in_part(clng[far], clat[far], rings)
             whole = cells[far][inside]

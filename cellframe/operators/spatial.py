@@ -37,9 +37,9 @@ def polygon_bins(polygons: DataFrame, id_cols, bin_res: int, geom_col: str | Non
         def rows():
             for batch in batches:
                 for row in batch.to_pylist():
-                    cells = G.cover_cells(row["xmin"], row["ymin"], row["xmax"], row["ymax"], bin_res, pad_edges=1.5)
-                    for cell, near in R.around_cells(row["part_wkb"], cells):
-                        yield {**{c: row[c] for c in id_cols}, "part": row["part"], "bin": cell, "part_wkb": near}
+                    for piece, box in R.unbroken(row["part_wkb"], row["xmin"], row["ymin"], row["xmax"], row["ymax"]):
+                        for cell, near in R.around_cells(piece, G.cover_cells(*box, bin_res, pad_edges=1.5)):
+                            yield {**{c: row[c] for c in id_cols}, "part": row["part"], "bin": cell, "part_wkb": near}
         return sized_batches(rows(), arrow)
 
     return src.mapInArrow(bins, schema)

@@ -89,7 +89,7 @@ def tile_features(polygons: DataFrame, key: str, max_zoom: int, geometry: str =
         def found():
             for batch in batches:
                 for k, wkb in zip(batch[key], batch["geom"]):
-                    parts = [good for part in G.parse_wkb(wkb)[1] for good in R.mend_part(part)]
+                    parts = [good for part in R.split_antimeridian(G.parse_wkb(wkb)[1]) for good in R.mend_part(part)]
                     world = R.clip_parts(parts, *tile_box(0, 0, 0))
                     if world:
                         yield from ((k, piece) for piece in descend((0, 0, 0, world), min(SPREAD_ZOOM, max_zoom)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellframe.functions import cells as C
+from cellframe.operators.polyfill import fill_parts, polygon_parts
 from cellframe.sources import hexstore
 from cellframe.sources.tables import output_path, read_table, written_once
 
@@ -183,6 +184,24 @@ def occurrence_refresh(spark: SparkSession, tables_dir: str, since: datetime = d
     return spark.read.schema(REFRESH_SCHEMA).parquet(path).select(*REFRESH_COLUMNS, "h0", "h8", "h10")
 
 
+def region_survey_gaps(spark: SparkSession, tables_dir: str, state: str = "06") -> DataFrame:
+    """Species recorded in a state's tracts against those whose range maps reach them.
+
+    Only those partitions of the occurrence index are read that the region lies in.
+    """
+    tracts = read_table(spark, tables_dir, "tracts").where(F.col("statefp") == state)
+    region = written_once(fill_parts(polygon_parts(tracts, ["geoid"], "geom"), 8, ["geoid"]).select(F.col("cell").alias("h8")).distinct(), "region_cells")
+    schema = _index_schema(read_table(spark, tables_dir, "occurrences"))
+    index = hexstore.read_partitioned(spark, existing_index(spark, tables_dir), schema, hexstore.base_cells(region, "h8"))
+    seen = index.where("species IS NOT NULL").join(region, "h8", "left_semi").groupBy("species", "h8", "gbifid").agg(F.max("year").alias("year"))
+    seen = seen.groupBy("species").agg(F.count_distinct("gbifid").alias("records"), F.count_distinct("h8").alias("seen_cells"), F.max("year").alias("last_year"))
+    ranges = read_table(spark, tables_dir, "range_cells").select(F.col("sci_name").alias("species"), "h8").distinct() \
+        .join(region, "h8", "left_semi").groupBy("species").agg(F.count(F.lit(1)).alias("range_cells"))
+    finding = F.when(F.col("records").isNull(), "missing").when(F.col("range_cells").isNull(), "unexpected").otherwise("expected")
+    return seen.join(ranges, "species", "full").select(
+        "species", finding.alias("finding"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("records", "seen_cells", "range_cells")], "last_year")
+
+
 def occurrence_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, summed id length and target file count per h0 of the valid points."""
     occ = read_table(spark, tables_dir, "occurrences").select("gbifid", LAT, LON)

@@ -11,7 +11,7 @@ from cellframe.functions import rings as R
 from cellframe.operators.tiling import cut_further, thin_tiles, tile_features
 from cellframe.plans.areas import AREA_ATTRS
 from cellframe.plans.sites import site_conflation
-from cellframe.sources.geojson import read_features, write_collections, write_features
+from cellframe.sources.geojson import read_feature_lines, write_collections, write_features
 from cellframe.sources.tables import output_path, read_table, written_once
 
 SITE_PROPERTIES = "ramsarid int, site_name string, country string, area_ha double, source string"
@@ -72,7 +72,7 @@ def area_geojsonseq_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "area_geojsonseq_export", tables_dir)
     write_features(areas, path, "geom", AREA_ATTRS)
     properties = ", ".join(f"{c} {areas.schema[c].dataType.simpleString()}" for c in AREA_ATTRS)
-    return read_features(spark, path, properties).select("properties.*", "geometry")
+    return read_feature_lines(spark, path, properties).select("properties.*", "geometry")
 
 
 def site_geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def site_geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "site_geojson_export", tables_dir)
     properties = [field.split()[0] for field in SITE_PROPERTIES.split(", ")]
     write_collections(site_conflation(spark, tables_dir), path, "geometry", properties, bbox=True)
-    return read_features(spark, path, SITE_PROPERTIES).select("properties.*", "geometry")
+    return read_feature_lines(spark, path, SITE_PROPERTIES).select("properties.*", "geometry")
 
 
 def zoom_band_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

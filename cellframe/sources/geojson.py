@@ -1,7 +1,8 @@
-"""Reading and writing GeoJSON with Spark's text and JSON sources.
+"""Reading and writing GeoJSON.
 
-Feature files hold one feature a line; collection files hold one
-FeatureCollection a line. Properties stay Spark columns: ``to_json`` writes them,
+Writers give one feature or one FeatureCollection a line, which readers can split.
+Documents of other programs come in any layout: their features are cut apart
+first and parsed after that. Properties stay Spark columns: ``to_json`` writes them,
 and readers get them back as JSON text for ``from_json``. Only coordinates pass
 through Python, between WKB and GeoJSON. They keep every digit of a double.
 """
@@ -9,9 +10,11 @@ through Python, between WKB and GeoJSON. They keep every digit of a double.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from cellframe.functions import geom as G
 
 GEOMETRY_TYPES = {G.WKB_POINT: "Point", G.WKB_POLYGON: "Polygon", G.WKB_MULTIPOLYGON: "MultiPolygon"}
 FEATURE = "type string, properties string, geometry string"
+FEATURES_AT_ONCE = 1000
 
 
 def geometry_to_json(wkb: Column) -> Column:
@@ -95,13 +99,72 @@ def write_collections(rows: DataFrame, path: str, geometry: str, properties: lis
         .write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 
+def feature_borders(content: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of each feature in a GeoJSON document of any layout, or of documents one after the other.
+
+    These are the objects in a collection's own `features` array, and each
+    document that has no such array. Brackets count only outside strings. A
+    document that broke off gives the features that are complete.
+    """
+    data = np.frombuffer(content, np.uint8)
+    quotes = np.flatnonzero(data == ord('"'))
+    behind = np.flatnonzero(data[quotes - 1] == ord("\\")) if len(quotes) else quotes
+    escapes = [len(head := content[max(0, q - 64) : q]) - len(head.rstrip(b"\\")) for q in quotes[behind]]
+    quotes = np.delete(quotes, behind[np.array(escapes, int) % 2 == 1])
+    at = np.flatnonzero(np.isin(data, np.frombuffer(b"{}[]", np.uint8)))
+    at = at[np.searchsorted(quotes, at) % 2 == 0]
+    kind = data[at]
+    depth = np.cumsum(np.where((kind == ord("{")) | (kind == ord("[")), 1, -1))
+    opens, closes = kind == ord("{"), kind == ord("}")
+
+    arrays = []
+    for k in np.flatnonzero((kind == ord("[")) & (depth == 2)):
+        q = np.searchsorted(quotes, at[k])
+        if q > 1 and content[quotes[q - 2] : at[k]].replace(b" ", b"").split() == [b'"features":']:
+            ends = np.flatnonzero((kind == ord("]")) & (depth == 1) & (at > at[k]))
+            arrays.append((at[k], at[ends[0]] if len(ends) else len(content)))
+    for a, b in zip(at[opens & (depth == 1)], at[closes & (depth == 0)]):
+        if not any(a < start < b for start, _ in arrays):
+            yield a, b + 1
+    objects = list(zip(at[opens & (depth == 3)], at[closes & (depth == 2)]))
+    for start, end in arrays:
+        yield from ((a, b + 1) for a, b in objects if start < a < end)
+
+
+def document_features(files: DataFrame, properties: str | None = None) -> DataFrame:
+    """(path, properties, geometry) of all features in GeoJSON documents (path, content), whatever their layout.
+
+    A document is cut into features in one task, and the features are parsed in many.
+    `properties` and `geometry` are as in ``read_features``.
+    """
+    def cut(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
+                found = [content[a:b].decode("utf-8", "replace") for a, b in feature_borders(content)]
+                for k in range(0, len(found), FEATURES_AT_ONCE):
+                    some = found[k : k + FEATURES_AT_ONCE]
+                    yield pa.RecordBatch.from_pydict({"path": [path] * len(some), "feature": some})
+
+    session = files.sparkSession
+    tasks = max(int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism)
+    features = files.select("path", "content").mapInArrow(cut, "path string, feature string").repartition(tasks)
+    parsed = features.select("path", F.from_json("feature", FEATURE).alias("f")).where("f.type = 'Feature'")
+    values = F.from_json("f.properties", properties) if properties else F.col("f.properties")
+    return parsed.select("path", values.alias("properties"), geometry_from_json(F.col("f.geometry")).alias("geometry"))
+
+
 def read_features(spark: SparkSession, path: str, properties: str | None = None) -> DataFrame:
-    """Features of line or collection files as (properties, geometry).
+    """Features of GeoJSON files of any layout as (properties, geometry).
 
-    A file may hold features or whole collections, one a line; blank and broken
-    lines give no rows. `properties` is a schema in DDL form to parse the
-    properties with; without it they stay JSON text. `geometry` is WKB.
+    `properties` is a schema in DDL form to parse the properties with; without it
+    they stay JSON text. `geometry` is WKB. Each file is cut apart in one task;
+    ``read_feature_lines`` also splits large files, if they have a line for each feature.
     """
+    return document_features(spark.read.format("binaryFile").load(path), properties).drop("path")
+
+
+def read_feature_lines(spark: SparkSession, path: str, properties: str | None = None) -> DataFrame:
+    """Features of files that hold a feature or a whole collection in each line; blank and broken lines give no rows."""
     lines = spark.read.schema(f"{FEATURE}, features array<struct<{FEATURE.replace(' string', ':string')}>>").json(path)
     one = F.struct("type", "properties", "geometry")
     each = lines.select(F.explode(F.when(F.col("type") == "FeatureCollection", F.col("features")).otherwise(F.array(one))).alias("f"))

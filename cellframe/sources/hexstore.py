@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellframe.functions import cells as C
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "overwrite",
                       compression: str = "snappy", max_records_per_file: int | None = None,
@@ -30,11 +32,18 @@ def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "overw
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema=None, region: list[int] | None = None) -> DataFrame:
+    """A cell table, or with `region` only its partitions in these resolution-0 cells; the others' files aren't opened."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    table = reader.parquet(path)
+    return table if region is None else table.where(F.col("h0").isin(region))
+
+
+def base_cells(cells: DataFrame, cell: str) -> list[int]:
+    """The resolution-0 cells that a table's cells lie in; there are 122 at most."""
+    return sorted(r.h0 for r in cells.where(F.col(cell).isNotNull()).select(C.parent(cell, 0).alias("h0")).distinct().collect())
 
 
 def existing_partitions(spark: SparkSession, path: str, column: str = "h0", dtype: str = "bigint"):
