@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 
 import pandas as pd
@@ -17,6 +16,7 @@ from cellframe.operators.rowids import dense_row_ids
 from cellframe.plans.occurrences import LAT, LON, valid_points
 from cellframe.plans.ranges import THREATENED, layers_with_cells, most_severe_category
 from cellframe.sources import hexstore
+from cellframe.sources.geoparquet import write_geoparquet
 from cellframe.sources.tables import output_path, read_table
 
 AREA_ATTRS = ["fid", "unit_nm", "featclass", "gap_sts", "own_type", "mang_name", "pub_access", "state_nm",
@@ -45,10 +45,17 @@ def area_hex_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*AREA_ATTRS, "h8", F.col("h0").cast("bigint"))
 
 
+def existing_area_index(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the area cell table, which is built only where there is none yet."""
+    path = output_path(spark, "area_hex_index", tables_dir)
+    if hexstore.existing_partitions(spark, path).isEmpty():
+        area_hex_index(spark, tables_dir)
+    return path
+
+
 def area_chunk_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The area cell table merged from its partition files into one unpartitioned table."""
-    src = output_path(spark, "area_hex_index", tables_dir)
-    area_hex_index(spark, tables_dir)
+    src = existing_area_index(spark, tables_dir)
     dst = output_path(spark, "area_chunk_merge", tables_dir)
     table = spark.read.parquet(src).select(*AREA_ATTRS, "h8", F.col("h0").cast("bigint"))
     table.write.mode("overwrite").parquet(dst)
@@ -86,8 +93,7 @@ def migrate_column(spark: SparkSession, src: str, dst: str, old: str, new: str)
 
 def area_column_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rename unit_nm to unit_name across the area cell table, accepting migrated partitions."""
-    area_hex_index(spark, tables_dir)
-    src = output_path(spark, "area_hex_index", tables_dir)
+    src = existing_area_index(spark, tables_dir)
     dst = output_path(spark, "area_column_migration", tables_dir)
     migrate_column(spark, src, dst, "unit_nm", "unit_name")
     cols = ["fid", "unit_name", "featclass", "gap_sts", "own_type", "mang_name", "pub_access", "state_nm",
@@ -313,8 +319,8 @@ def lookup_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
             done.append((d, None))
     frames = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(d).alias("domain"), "rows")
               if p else spark.createDataFrame([(d, None)], "domain string, rows bigint") for d, p in done]
-    out = frames[0]
-    for f in frames[1:]:
+    out = spark.createDataFrame([], "domain string, rows bigint")
+    for f in frames:
         out = out.unionByName(f)
     return out
 
@@ -336,14 +342,6 @@ def _geoparquet_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-GEO_METADATA = {
-    "version": "1.1.0", "primary_column": "geom",
-    "columns": {"geom": {"encoding": "WKB", "geometry_types": ["MultiPolygon"], "crs": "EPSG:4326",
-                         "bbox_covering": {"xmin": ["bbox", "xmin"], "ymin": ["bbox", "ymin"],
-                                           "xmax": ["bbox", "xmax"], "ymax": ["bbox", "ymax"]}}},
-}
-
-
 def area_geoparquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas as GeoParquet: multipolygon WKB, recomputed bbox, ZSTD level 15, 100,000-row groups."""
     a = read_table(spark, tables_dir, "areas").select(*AREA_ATTRS, "geom")
@@ -351,14 +349,9 @@ def area_geoparquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = T.StructType([a.schema[c] for c in AREA_ATTRS] + [T.StructField("geom", T.BinaryType()),
                                                                T.StructField("bbox", bbox_t)])
     feats = a.mapInPandas(lambda it: (_geoparquet_rows(p) for p in it), schema)
-    path = output_path(spark, "area_geoparquet", tables_dir)
-    (feats.write.mode("overwrite").option("compression", "zstd")
-     .option("parquet.compression.codec.zstd.level", "15")
-     .option("parquet.block.row.count.limit", "100000")
-     .option("parquet.block.size", str(256 * 1024 * 1024))
-     .option("parquet.metadata.geo", json.dumps(GEO_METADATA))
-     .parquet(path))
-    return spark.read.parquet(path)
+    folder = output_path(spark, "area_geoparquet", tables_dir)
+    path = write_geoparquet(feats, folder, "geom", ["MultiPolygon"], "bbox")
+    return spark.read.schema(schema).parquet(path)
 
 
 # Reference SQL (DuckDB) for feature counts and acreage per state and GAP status.

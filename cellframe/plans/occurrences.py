@@ -116,24 +116,25 @@ def occurrence_integrity_check(spark: SparkSession, tables_dir: str) -> DataFram
 def resume_index(spark: SparkSession, occ: DataFrame, path: str) -> DataFrame:
     """Write only the h0 partitions missing from `path`; report rows per partition.
 
-    The partitions already present are listed first (at most one per base
-    cell), the missing ones are appended, and the report marks which were
-    written by this run. A second run writes nothing.
+    The partitions already present are listed first (at most one per base cell).
+    An index with as many rows as there are valid points is complete, and then no
+    point is indexed. Otherwise points get their h0, and only those of missing
+    partitions all their cells.
     """
     present = [r[0] for r in hexstore.existing_partitions(spark, path).collect()]
-    indexed = index_points(occ)
-    missing = indexed.where(~F.col("h0").isin(present)) if present else indexed
-    hexstore.write_partitioned(missing, path, ["h0"], mode="append")
-    table = hexstore.read_partitioned(spark, path, _index_schema(occ))
-    return table.groupBy("h0").agg(F.count(F.lit(1)).alias("rows")).withColumn(
-        "written_now", ~F.col("h0").isin(present) if present else F.lit(True)
-    )
+    schema = _index_schema(occ)
+    if not present or hexstore.read_partitioned(spark, path, schema).count() < valid_points(occ).count():
+        placed = C.with_point_cells(valid_points(occ), LAT, LON, [0])
+        missing = placed.where(~F.col("h0").isin(present)).select(*occ.columns)
+        hexstore.write_partitioned(index_points(missing), path, ["h0"], mode="append")
+    table = hexstore.read_partitioned(spark, path, schema)
+    return table.groupBy("h0").agg(F.count(F.lit(1)).alias("rows")).withColumn("written_now", ~F.col("h0").isin(present))
 
 
 def occurrence_resume_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restart an interrupted occurrence index, writing only absent h0 partitions."""
+    """Complete an occurrence index whose run was stopped, writing only absent h0 partitions."""
     occ = read_table(spark, tables_dir, "occurrences")
-    return resume_index(spark, occ, output_path(spark, "occurrence_resume_index", tables_dir))
+    return resume_index(spark, occ, output_path(spark, "occurrence_hex_index", tables_dir))
 
 
 REFRESH_COLUMNS = ["gbifid", "lastinterpreted", "species", LAT, LON]

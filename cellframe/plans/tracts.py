@@ -239,8 +239,8 @@ def tract_burden_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     population indicators (poverty, unemployment, asthma, no_vehicle) likewise.
     Zeros are left out of the percentile and score 0. Each component is divided
     by its maximum and scaled to 10; the score is their product. Tracts with
-    more than half the population indicators missing, or fewer than 50 people,
-    get no score.
+    more than half the population indicators missing, without any known exposure,
+    or with fewer than 50 people get no score.
     """
     t = read_table(spark, tables_dir, "tracts")
     exposures = ["pm25", "ozone", "diesel_pm"]
@@ -251,7 +251,7 @@ def tract_burden_score(spark: SparkSession, tables_dir: str) -> DataFrame:
         df = percentile_ranks(df, f"__nz_{c}", f"p_{c}")
         df = df.withColumn(f"p_{c}", F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(f"p_{c}")))
     exposures_present = sum(F.col(f"p_{c}").isNotNull().cast("int") for c in exposures)
-    burden = sum(F.coalesce(F.col(f"p_{c}"), F.lit(0.0)) for c in exposures) / F.greatest(exposures_present, F.lit(1))
+    burden = sum(F.coalesce(F.col(f"p_{c}"), F.lit(0.0)) for c in exposures) / F.nullif(exposures_present, F.lit(0))
     pop_present = sum(F.col(f"p_{c}").isNotNull().cast("int") for c in population)
     popchar = sum(F.coalesce(F.col(f"p_{c}"), F.lit(0.0)) for c in population) / F.greatest(pop_present, F.lit(1))
     df = df.withColumns({"burden": burden, "popchar": popchar, "__present": pop_present})
