@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 import pandas as pd
@@ -23,6 +24,8 @@ AREA_ATTRS = ["fid", "unit_nm", "featclass", "gap_sts", "own_type", "mang_name",
               "gis_acres"]
 CODED = ["own_type", "mang_name", "pub_access", "gap_sts", "featclass"]
 STRICT = ["1", "2"]
+# A sketch has 2^17 counters, for a standard error of about 0.3 %.
+SKETCH_BITS = 17
 
 
 def area_parts_table(areas: DataFrame) -> DataFrame:
@@ -45,6 +48,11 @@ def area_hex_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*AREA_ATTRS, "h8", F.col("h0").cast("bigint"))
 
 
+def coverage_sketches(cells: DataFrame) -> DataFrame:
+    """(h0, gap_sts, sketch): HyperLogLog sketches of the distinct cells, which can be merged over regions and statuses."""
+    return cells.groupBy(F.col("h0").cast("bigint").alias("h0"), "gap_sts").agg(F.hll_sketch_agg("h8", SKETCH_BITS).alias("sketch"))
+
+
 def existing_area_index(spark: SparkSession, tables_dir: str) -> str:
     """The folder of the area cell table, which is built only where there is none yet."""
     path = output_path(spark, "area_hex_index", tables_dir)
@@ -164,11 +172,18 @@ def covered_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def covered_area_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct cells and km2 per GAP status (HyperLogLog, 1% target error)."""
-    areas = read_table(spark, tables_dir, "areas")
-    cells = area_cells(areas, 8).join(areas.select("fid", "gap_sts"), "fid")
-    return cells.groupBy("gap_sts").agg(F.approx_count_distinct("h8", 0.01).alias("cells")).withColumn(
-        "area_km2", F.col("cells") * F.lit(G.CELL_KM2_RES8))
+    """Approximate distinct cells and km2 per GAP status, from sketches stored beside the area cell table.
+
+    They are made once for each version of that table, which its file names tell.
+    """
+    table = spark.read.parquet(existing_area_index(spark, tables_dir))
+    version = hashlib.sha1("\n".join(sorted(table.inputFiles())).encode()).hexdigest()[:12]
+    path = output_path(spark, "area_sketches", tables_dir, version)
+    if hexstore.existing_partitions(spark, path).isEmpty():
+        coverage_sketches(table).write.mode("overwrite").parquet(path)
+    sketches = spark.read.schema("h0 bigint, gap_sts string, sketch binary").parquet(path)
+    merged = sketches.groupBy("gap_sts").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cells"))
+    return merged.withColumn("area_km2", F.col("cells") * F.lit(G.CELL_KM2_RES8))
 
 
 def protection_ratio(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:

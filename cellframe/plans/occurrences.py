@@ -89,7 +89,8 @@ def integrity_report(source: DataFrame, index: DataFrame, sample_size: int = 100
         valid.select("gbifid").distinct()
         .orderBy(F.xxhash64("gbifid"), "gbifid").limit(sample_size)
     )
-    found = sample.join(index.select("gbifid").distinct(), "gbifid", "left_semi")
+    # the sample has a fixed size, so the index is filtered by it before anything is shuffled
+    found = index.select("gbifid").join(F.broadcast(sample), "gbifid", "left_semi").distinct()
     samples = sample.agg(F.count(F.lit(1)).alias("sampled_ids"))
     founds = found.agg(F.count(F.lit(1)).alias("found_ids"))
     rep = src.crossJoin(out).crossJoin(samples).crossJoin(founds)

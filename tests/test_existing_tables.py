@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellframe.functions import geom as G
-from cellframe.plans import areas, occurrences, tracts
+from cellframe.plans import areas, occurrences, pixels, tracts
 from cellframe.sources.geoparquet import write_geoparquet
 from cellframe.sources.shapefiles import shapefile_features
 from cellframe.sources.tables import output_path, read_table
@@ -57,6 +57,21 @@ def test_chunks_merge_without_a_new_fill(spark, area_folder, monkeypatch):
     assert same_rows(areas.area_chunk_merge(spark, area_folder), index)
 
 
+def test_stored_sketches_estimate_the_covered_area(spark, area_folder, monkeypatch):
+    index = areas.area_hex_index(spark, area_folder)
+    exact = {r.gap_sts: r.n for r in index.groupBy("gap_sts").agg(F.count_distinct("h8").alias("n")).collect()}
+    monkeypatch.setattr(areas, "fill_parts", None)  # no polygon is filled for an estimate
+    got = {r.gap_sts: r.cells for r in areas.covered_area_approx(spark, area_folder).collect()}
+    assert got.keys() == exact.keys() and all(abs(got[k] - n) <= 0.03 * n for k, n in exact.items())
+
+
+def test_classes_stay_classes_in_overviews(spark, tmp_path):
+    rows = [(f"{layer}/2020/t.xyz", layer, (k % 4 + 0.5) / 120, (k // 4 + 0.5) / 120, float(z)) for layer in ("classes", "heights") for k, z in enumerate([1, 9, 4, 4, 1, 5, 7, 7])]
+    spark.createDataFrame(rows, "source string, layer string, x float, y float, z float").write.parquet(f"{tmp_path}/pixels.parquet")
+    got = pixels.pixel_overviews(spark, str(tmp_path), ("classes",)).where("factor = 2").collect()
+    assert sorted((r.layer, r.ox, r.value, r.n) for r in got) == [("classes", 0, 1.0, 4), ("classes", 1, 4.0, 4), ("heights", 0, 4.0, 4), ("heights", 1, 5.5, 4)]
+
+
 def test_a_stopped_index_is_completed_in_place(spark, tmp_path, monkeypatch):
     points = [(1, 38.0, -120.0), (1, 38.0, -120.0), (2, 50.0, 10.0), (3, -30.0, 20.0), (4, None, 5.0), (5, 91.0, 5.0)]
     spark.createDataFrame(points, POINTS).write.parquet(f"{tmp_path}/occurrences.parquet")
