@@ -18,7 +18,7 @@ from cellframe.plans.occurrences import LAT, LON, valid_points
 from cellframe.plans.ranges import THREATENED, layers_with_cells, most_severe_category
 from cellframe.sources import hexstore
 from cellframe.sources.geoparquet import write_geoparquet
-from cellframe.sources.tables import output_path, read_table
+from cellframe.sources.tables import output_path, read_table, written_once
 
 AREA_ATTRS = ["fid", "unit_nm", "featclass", "gap_sts", "own_type", "mang_name", "pub_access", "state_nm",
               "gis_acres"]
@@ -285,10 +285,24 @@ def area_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_row_ids(a, [F.asc_nulls_first("state_nm"), F.asc("fid")]).select("fid", "state_nm", "row_id")
 
 
-def area_chunks(spark: SparkSession, tables_dir: str, index: int = 0, size: int = 100) -> DataFrame:
-    """Chunk `index` of `size` features in fid order (empty past the end)."""
+def numbered_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All features with their 0-based `position` in fid order, written once for any number of chunks.
+
+    Features that share a fid follow each other in the order of their other attributes.
+    """
     a = read_table(spark, tables_dir, "areas").select(*AREA_ATTRS)
-    return a.orderBy("fid").offset(index * size).limit(size)
+    return written_once(dense_row_ids(a, AREA_ATTRS, "position"), "numbered_areas")
+
+
+def area_chunks(spark: SparkSession, tables_dir: str, index: int = 0, size: int = 100,
+                numbered: DataFrame | None = None) -> DataFrame:
+    """Chunk `index` of `size` features in fid order (empty past the end).
+
+    Jobs that take many chunks call `numbered_areas` once and pass its result, so
+    that each chunk is a range of positions that the scan can skip to.
+    """
+    rows = numbered_areas(spark, tables_dir) if numbered is None else numbered
+    return rows.where((F.col("position") >= index * size) & (F.col("position") < (index + 1) * size)).select(*AREA_ATTRS)
 
 
 def state_acre_totals_compare(spark: SparkSession, tables_dir: str) -> DataFrame:

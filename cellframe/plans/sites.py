@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellframe.operators.substrings import contained_names
 from cellframe.sources.tables import output_path, read_table, refuse_same_path
 
 SITE_COLS = ["ramsarid", "site_name", "country", "area_ha", "designated"]
@@ -24,23 +25,29 @@ def area_score(a, b):
             .when(d < 0.1, 1.0).when(d < 0.3, 0.5).otherwise(0.0))
 
 
+def name_pairs(sites: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pairs of a site name and a candidate name (`s`, `c`): equal (score 1.0), or one within the other (0.8)."""
+    contained = contained_names(sites.select(F.col("s").alias("part")), candidates.select(F.col("c").alias("whole")))
+    containing = contained_names(candidates.select(F.col("c").alias("part")), sites.select(F.col("s").alias("whole")))
+    equal = sites.select("s").distinct().join(candidates.select("c").distinct(), F.col("s") == F.col("c"))
+    return equal.select("s", "c", F.lit(1.0).alias("name_score")).unionByName(
+        contained.select(F.col("part").alias("s"), F.col("whole").alias("c"), F.lit(0.8).alias("name_score"))).unionByName(
+        containing.select(F.col("whole").alias("s"), F.col("part").alias("c"), F.lit(0.8).alias("name_score")))
+
+
 def fuzzy_pairs(sites: DataFrame, candidates: DataFrame, area_factor: float = 1.0) -> DataFrame:
     """Site/candidate pairs whose cleaned names are equal (1.0) or one contains the other (0.8).
 
     Names are lower-cased and trimmed; empty names never match. Containment is
-    literal. The master list of sites is broadcast, as it stays small while
-    candidates grow.
+    literal. Names are paired first, each once, and then joined with their rows.
     """
     s = sites.select("ramsarid", "site_name", "area_ha",
-                     F.lower(F.trim(F.col("site_name"))).alias("__s")).where(F.col("__s") != "")
+                     F.lower(F.trim(F.col("site_name"))).alias("s")).where(F.col("s") != "")
     c = ramsar_candidates(candidates).select(
-        "wdpaid", "name", "rep_area", F.lower(F.trim(F.col("name"))).alias("__c")).where(F.col("__c") != "")
-    cond = (F.col("__s") == F.col("__c")) | F.col("__s").contains(F.col("__c")) | F.col("__c").contains(F.col("__s"))
-    pairs = c.join(F.broadcast(s), cond)
-    name_score = F.when(F.col("__s") == F.col("__c"), 1.0).otherwise(0.8)
+        "wdpaid", "name", "rep_area", F.lower(F.trim(F.col("name"))).alias("c")).where(F.col("c") != "")
     ascore = area_score(F.col("area_ha"), F.col("rep_area") * F.lit(area_factor))
-    return pairs.select("ramsarid", "wdpaid", "site_name", "name", name_score.alias("name_score"),
-                        ascore.alias("area_score")).withColumn(
+    return name_pairs(s, c).join(s, "s").join(c, "c").select(
+        "ramsarid", "wdpaid", "site_name", "name", "name_score", ascore.alias("area_score")).withColumn(
         "total_score", (F.col("name_score") + F.col("area_score")) / 2.0)
 
 

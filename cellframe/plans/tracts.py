@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cellframe.functions import cells as C
 from cellframe.functions import geom as G
 from cellframe.operators.polyfill import fill_parts, polygon_parts
+from cellframe.operators.ranks import with_percentile_ranks
 from cellframe.operators.spatial import cells_in_polygons
 from cellframe.plans.occurrences import LAT, LON, valid_points
-from cellframe.sources.tables import output_path, read_table
+from cellframe.sources.tables import output_path, read_table, written_once
 
 TRACT_ATTRS = ["fid", "geoid", "statefp", "countyfp", "tractce", "name", "aland", "awater"]
 INDICATORS = ["poverty", "unemployment", "pm25", "ozone", "diesel_pm", "asthma", "no_vehicle"]
@@ -202,30 +203,14 @@ def tract_geoid_compose(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.select("fid", g.alias("geoid11"), F.coalesce(g == F.col("geoid"), F.lit(False)).alias("matches"))
 
 
-def percentile_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
-    """(values strictly smaller) / (non-null values - 1); ties share a rank; null stays null.
-
-    Computed from value counts and a running sum over the distinct values, so
-    the only global step is over distinct values, not over all rows.
-    """
-    vals = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
-    total = Window.partitionBy()
-    ranked = vals.withColumn("__below", F.coalesce(F.sum("__n").over(w), F.lit(0))) \
-        .withColumn("__all", F.sum("__n").over(total)) \
-        .select(col, F.when(F.col("__all") > 1, F.col("__below") / (F.col("__all") - 1)).otherwise(F.lit(0.0)).alias(out))
-    return df.join(ranked, col, "left")
-
-
 def tract_theme_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percentile ranks of poverty, unemployment and no_vehicle, overall rank and >0.9 flags."""
     t = read_table(spark, tables_dir, "tracts")
     themes = ["poverty", "unemployment", "no_vehicle"]
     df = t.select("geoid", *[_clean(c).alias(c) for c in themes])
-    for c in themes:
-        df = percentile_ranks(df, c, f"rank_{c}")
+    df = with_percentile_ranks(df, {c: f"rank_{c}" for c in themes})
     df = df.withColumn("__sum", F.col("rank_poverty") + F.col("rank_unemployment") + F.col("rank_no_vehicle"))
-    df = percentile_ranks(df, "__sum", "overall")
+    df = with_percentile_ranks(df, {"__sum": "overall"})
     flags = {f"flag_{c}": F.col(f"rank_{c}") > 0.9 for c in themes}
     flags["flag_overall"] = F.col("overall") > 0.9
     return df.withColumns(flags).select(
@@ -246,20 +231,21 @@ def tract_burden_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     exposures = ["pm25", "ozone", "diesel_pm"]
     population = ["poverty", "unemployment", "asthma", "no_vehicle"]
     df = t.select("geoid", "population", *[_clean(c).alias(c) for c in exposures + population])
-    for c in exposures + population:
-        df = df.withColumn(f"__nz_{c}", F.when(F.col(c) != 0, F.col(c)))
-        df = percentile_ranks(df, f"__nz_{c}", f"p_{c}")
-        df = df.withColumn(f"p_{c}", F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(f"p_{c}")))
+    df = df.withColumns({f"__nz_{c}": F.when(F.col(c) != 0, F.col(c)) for c in exposures + population})
+    df = with_percentile_ranks(df, {f"__nz_{c}": f"p_{c}" for c in exposures + population})
+    df = df.withColumns({f"p_{c}": F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(f"p_{c}")) for c in exposures + population})
     exposures_present = sum(F.col(f"p_{c}").isNotNull().cast("int") for c in exposures)
     burden = sum(F.coalesce(F.col(f"p_{c}"), F.lit(0.0)) for c in exposures) / F.nullif(exposures_present, F.lit(0))
     pop_present = sum(F.col(f"p_{c}").isNotNull().cast("int") for c in population)
     popchar = sum(F.coalesce(F.col(f"p_{c}"), F.lit(0.0)) for c in population) / F.greatest(pop_present, F.lit(1))
-    df = df.withColumns({"burden": burden, "popchar": popchar, "__present": pop_present})
-    total = Window.partitionBy()
-    df = df.withColumns({
-        "burden_score": F.lit(10.0) * F.col("burden") / F.max("burden").over(total),
-        "popchar_score": F.lit(10.0) * F.col("popchar") / F.max("popchar").over(total),
-    })
+    df = written_once(df.select("geoid", "population", burden.alias("burden"), popchar.alias("popchar"),
+                                pop_present.alias("__present")), "burden_parts")
+    top = df.agg(F.max("burden").alias("burden"), F.max("popchar").alias("popchar")).first()
+
+    def scaled(part):
+        return F.lit(10.0) * F.col(part) / F.nullif(F.lit(top[part]).cast("double"), F.lit(0.0))
+
+    df = df.withColumns({"burden_score": scaled("burden"), "popchar_score": scaled("popchar")})
     ok = (F.col("__present") >= 2) & (F.col("population") >= 50)
     return df.select("geoid", F.when(ok, F.col("burden_score")).alias("burden_score"),
                      F.when(ok, F.col("popchar_score")).alias("popchar_score"),
