@@ -405,3 +405,14 @@ SELECT fid, unit_nm, featclass, gap_sts, state_nm, gis_acres FROM areas
 WHERE contains(unit_nm, 'Wilderness') AND NOT contains(unit_nm, 'Study')
   AND featclass IN ('Fee', 'Designation') AND gap_sts IS NOT NULL
 """
+
+# Reference SQL (DuckDB) for the first hundred features in fid order.
+AREA_CHUNKS_SQL = """
+SELECT fid, unit_nm, featclass, gap_sts, own_type, mang_name, pub_access, state_nm, gis_acres
+FROM areas ORDER BY ALL NULLS FIRST LIMIT 100
+"""
+
+# Reference SQL (DuckDB) for dense row numbers in state and fid order.
+AREA_ROW_IDS_SQL = """
+SELECT fid, state_nm, row_number() OVER (ORDER BY state_nm NULLS FIRST, fid NULLS FIRST) - 1 AS row_id FROM areas
+"""

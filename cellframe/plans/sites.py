@@ -146,3 +146,17 @@ SITES_WITHOUT_POLYGONS_SQL = """
 SELECT ramsarid, site_name, country, area_ha, designated FROM sites
 WHERE ramsarid NOT IN (SELECT ramsarid FROM site_shapes WHERE kind = 'polygon')
 """
+
+# Reference SQL (DuckDB) for scored pairs of sites and Ramsar-designated candidates.
+FUZZY_SITE_MATCH_SQL = """
+WITH s AS (SELECT *, lower(trim(site_name, ' ')) AS s FROM sites),
+     c AS (SELECT *, lower(trim(name, ' ')) AS c FROM candidates
+           WHERE contains(desig, 'Ramsar') OR contains(desig_eng, 'Ramsar')),
+     p AS (SELECT ramsarid, wdpaid, site_name, name, CASE WHEN s = c THEN 1.0 ELSE 0.8 END AS name_score,
+                  CASE WHEN area_ha IS NULL OR rep_area IS NULL OR (area_ha = 0 AND rep_area = 0) THEN 0.0
+                       WHEN abs(area_ha - rep_area) / greatest(area_ha, rep_area) < 0.1 THEN 1.0
+                       WHEN abs(area_ha - rep_area) / greatest(area_ha, rep_area) < 0.3 THEN 0.5 ELSE 0.0 END AS area_score
+           FROM s, c WHERE s <> '' AND c <> '' AND (contains(s, c) OR contains(c, s)))
+SELECT ramsarid, wdpaid, site_name, name, name_score::DOUBLE, area_score::DOUBLE,
+       ((name_score + area_score) / 2)::DOUBLE AS total_score FROM p
+"""

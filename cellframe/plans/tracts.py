@@ -288,3 +288,14 @@ SELECT statefp, countyfp, count(*) AS tracts, sum(population) AS population,
        round(avg(nullif(asthma, -999)), 2) AS asthma
 FROM tracts GROUP BY statefp, countyfp
 """
+
+# Reference SQL (DuckDB) for percentile ranks of three themes and of their sum.
+TRACT_THEME_RANKS_SQL = """
+WITH t AS (SELECT geoid, nullif(poverty, -999) AS p, nullif(unemployment, -999) AS u, nullif(no_vehicle, -999) AS v FROM tracts),
+     r AS (SELECT geoid, CASE WHEN p IS NOT NULL THEN percent_rank() OVER (PARTITION BY p IS NULL ORDER BY p) END AS p,
+                  CASE WHEN u IS NOT NULL THEN percent_rank() OVER (PARTITION BY u IS NULL ORDER BY u) END AS u,
+                  CASE WHEN v IS NOT NULL THEN percent_rank() OVER (PARTITION BY v IS NULL ORDER BY v) END AS v FROM t),
+     o AS (SELECT *, CASE WHEN p + u + v IS NOT NULL
+                          THEN percent_rank() OVER (PARTITION BY p + u + v IS NULL ORDER BY p + u + v) END AS o FROM r)
+SELECT geoid, p, u, v, o, p > 0.9, u > 0.9, v > 0.9, o > 0.9 FROM o
+"""

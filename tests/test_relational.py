@@ -26,6 +26,10 @@ CASES = {
     "state_acre_totals_compare": (areas.state_acre_totals_compare, areas.STATE_ACRE_TOTALS_COMPARE_SQL),
     "area_name_filter": (areas.area_name_filter, areas.AREA_NAME_FILTER_SQL),
     "sites_without_polygons": (sites.sites_without_polygons, sites.SITES_WITHOUT_POLYGONS_SQL),
+    "fuzzy_site_match": (sites.fuzzy_site_match, sites.FUZZY_SITE_MATCH_SQL),
+    "tract_theme_ranks": (tracts.tract_theme_ranks, tracts.TRACT_THEME_RANKS_SQL),
+    "area_chunks": (areas.area_chunks, areas.AREA_CHUNKS_SQL),
+    "area_row_ids": (areas.area_row_ids, areas.AREA_ROW_IDS_SQL),
 }
 
 
