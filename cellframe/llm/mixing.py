@@ -36,6 +36,41 @@ def source_targets(sizes: DataFrame, budget: int, most: int) -> DataFrame:
     return levels.select("source", "source_size", "weight", F.least(room.cast("double"), F.col("weight") * F.coalesce(filled, F.lit(float("inf")))).alias("target"))
 
 
+def _turn(seed: int) -> Column:
+    """A document's place in its source's queue: the slice of the shuffled order, then the order within it."""
+    key = F.xxhash64("doc_id", F.lit(seed))
+    return F.struct(F.pmod(key, F.lit(SLICES)).alias("slice"), key.alias("key"), F.col("size").alias("size"))
+
+
+def source_cuts(sizes: DataFrame, share: float, most: int, seed: int) -> DataFrame:
+    """How far the mix gets in each source: (source, source_size, target, cuts), from rows of (doc_id, source, size).
+
+    ``cuts`` holds the last place taken of each time that the source was gone
+    through. So whether a document is taken follows from its own place, and
+    nothing but ids and sizes is sorted.
+    """
+    queue = sizes.groupBy("source", _turn(seed).alias("turn")).agg(F.sum("size").alias("sum"))
+    queue = written(queue.select("source", "turn", "turn.slice", "sum"), "queue")
+    slices = queue.groupBy("source", "slice").agg(F.sum("sum").alias("sum"))
+    totals = slices.groupBy("source").agg(F.sum("sum").alias("source_size"))
+    budget = round((totals.agg(F.sum("source_size")).first()[0] or 0) * share)
+
+    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(F.col("source").alias("s1"), F.col("slice").alias("s2"), F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("offset"))
+    targets = written(source_targets(totals, budget, most), "targets").withColumnRenamed("source", "s3")
+    places = Window.partitionBy("source", "slice").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    queued = (
+        queue.withColumn("sent", F.sum("sum").over(places))
+        .join(offsets, F.col("source").eqNullSafe(F.col("s1")) & (F.col("slice") == F.col("s2")))
+        .join(targets, F.col("source").eqNullSafe(F.col("s3")))
+    )
+    finish = [(F.col("sent") + F.col("offset") + F.lit(time) * F.col("source_size")) / F.col("weight") for time in range(most)]
+    turns = queued.select("source", "turn", "sum", F.posexplode(F.array(*finish)).alias("time", "finish"))
+    taken = running_totals(turns, ["finish", "turn"], "sum").where(F.col("before") + F.col("sum") / 2 <= budget)
+    cuts = taken.groupBy("source", "time").agg(F.max("turn").alias("cut")).groupBy("source").agg(F.collect_list("cut").alias("cuts"))
+    return targets.join(cuts, F.col("s3").eqNullSafe(F.col("source")), "left").select(F.col("s3").alias("source"), "source_size", "target", "cuts")
+
+
 def weighted_fair_mix(docs: DataFrame, size: Column, share: float = 1.0, most: int = 3, seed: int = 7) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies``: how often the mix takes each document.
 
@@ -47,41 +82,29 @@ def weighted_fair_mix(docs: DataFrame, size: Column, share: float = 1.0, most: i
     others by weight, as the targets do. The same rows always give the same mix.
 
     A hot source is split into slices of the shuffled order, whose totals give
-    each slice its offset. Needs the columns doc_id and source; all columns are
-    kept, but those named like an added one are replaced. A null source is a
-    source of its own, and a document without words costs nothing when its turn
-    comes. An empty table gives an empty result.
+    each slice its offset. The documents themselves stay where they are: they
+    only meet one row for each source. Needs the columns doc_id and source; all
+    columns are kept, but those named like an added one are replaced. A null
+    source is a source of its own, and a document without words costs nothing
+    when its turn comes. Rows of one source with the same id and size are taken
+    together. An empty table gives an empty result.
     """
     added = ["size", "source_size", "target", "copies"]
-    key = F.xxhash64("doc_id", F.lit(seed))
-    rows = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("row"), "source", size.alias("size"), key.alias("key"))
-    rows = rows.withColumn("slice", F.pmod("key", F.lit(SLICES)))
-    slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("sum"))
-    sizes = slices.groupBy("source").agg(F.sum("sum").alias("source_size"))
-    budget = round((sizes.agg(F.sum("source_size")).first()[0] or 0) * share)
-
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(F.col("source").alias("s1"), F.col("slice").alias("s2"), F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("offset"))
-    targets = source_targets(sizes, budget, most).withColumnRenamed("source", "s3")
-    queue = Window.partitionBy("source", "slice").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)
-    queued = (
-        rows.withColumn("sent", F.sum("size").over(queue))
-        .join(offsets, F.col("source").eqNullSafe(F.col("s1")) & (F.col("slice") == F.col("s2")))
-        .join(targets, F.col("source").eqNullSafe(F.col("s3")))
-        .withColumn("sent", F.col("sent") + F.col("offset"))
+    cuts = written(source_cuts(docs.select("doc_id", "source", size.alias("size")), share, most, seed), "cuts")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("row"), F.col("source").alias("from"), "doc_id", size.alias("size"))
+    taken = F.size(F.filter(F.coalesce("cuts", F.array()), lambda cut: F.col("turn") <= cut))
+    return (
+        rows.select("row", "from", "size", _turn(seed).alias("turn"))
+        .join(cuts, F.col("from").eqNullSafe(F.col("source")))
+        .select("row.*", "size", "source_size", "target", taken.alias("copies"))
     )
-    finish = [(F.col("sent") + F.lit(turn) * F.col("source_size")) / F.col("weight") for turn in range(most)]
-    turns = queued.select("key", "size", F.explode(F.array(*finish)).alias("finish"))
-    within = running_totals(turns, ["finish", "key"], "size").where(F.col("before") + F.col("size") / 2 <= budget)
-    last = within.agg(F.max("finish")).first()[0]
-    copies = sum(((time <= F.lit(last)).cast("int") for time in finish), F.lit(0)) if last is not None else F.lit(0)
-    return queued.select("row.*", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, share: float = 1.0) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of ``docs``."""
-    mix = weighted_fair_mix(docs, word_count(F.col("text")), share)
-    return mix.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+    whole = docs.select("doc_id", "source", F.struct(*docs.columns).alias("doc"))
+    mix = weighted_fair_mix(whole, word_count(F.col("doc.text")), share)
+    return mix.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
