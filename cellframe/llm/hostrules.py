@@ -11,6 +11,8 @@ SPACES = "\t\n\x0b\x0c\r "
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+MAX_SYMBOL_PERCENT = 10
+MAX_DUPLICATE_LINE_PERCENT = 30
 
 
 def repeated_words(words: Column) -> Column:
@@ -53,40 +55,65 @@ def rule_counts(docs: DataFrame) -> DataFrame:
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
+        F.size("lines").cast("long").alias("n_lines"),
     )
 
 
-def host_verdicts(docs: DataFrame, failed: Column, most: float = 0.5) -> DataFrame:
-    """One row for each host: its documents, failures, shrunken failure rate and verdict.
+def broken_rules() -> dict[str, Column]:
+    """Each rule by name: true for a document whose counts break it.
 
-    A beta prior is fitted to the hosts' failure rates by their mean and
-    variance. A host's rate is drawn to the prior mean by as much as it has few
-    documents, so that one bad page doesn't condemn a small host. A host is
-    kept if its shrunken rate is at most ``most``. A null host is one host.
+    A document that breaks one of the first two goes by itself. The others
+    are too coarse for single documents, and only count against their host.
     """
-    hosts = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.sum(failed.cast("long")).alias("failures"))
-    rate = F.col("failures") / F.col("n")
-    mean, variance, inverse = hosts.agg(F.sum("failures") / F.sum("n"), F.var_pop(rate), F.avg(1 / F.col("n"))).first()
-    mean, inverse = mean or 0.0, inverse or 1.0
-    noise = mean * (1 - mean) * inverse  # what the rates would vary by if all hosts were alike
-    spread = max((variance or 0.0) - noise, 1e-6)
-    strength = max(mean * (1 - mean) / spread - 1, 1.0)
-    shrunken = (F.col("failures") + mean * strength) / (F.col("n") + strength)
-    return hosts.select(F.col("source").alias("host"), "n", "failures", shrunken.alias("host_rate"), (shrunken <= most).alias("host_kept"))
+    return {
+        "short": F.col("n_words") < MIN_WORDS,
+        "repetitive": 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"),
+        "symbols": 100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("n_words"),
+        "duplicate_lines": 100 * F.col("n_dup_lines") > MAX_DUPLICATE_LINE_PERCENT * F.col("n_lines"),
+    }
+
+
+def host_verdicts(docs: DataFrame, rules: dict[str, Column], most: float = 0.5) -> DataFrame:
+    """One row for each host: its documents, its shrunken failure rate by rule, the highest of them, and its verdict.
+
+    For each rule, a beta prior is fitted to the hosts' failure rates by their
+    mean and variance. A host's rate is drawn to the prior mean by as much as it
+    has few documents, so that one bad page doesn't condemn a small host. A host
+    is kept if no rule's shrunken rate is over ``most``. A null host is one host.
+    """
+    hosts = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n"), *[F.sum(broken.cast("long")).alias(rule) for rule, broken in rules.items()])
+    moments = [F.struct((F.sum(rule) / F.sum("n")).alias("mean"), F.var_pop(F.col(rule) / F.col("n")).alias("variance")).alias(rule) for rule in rules]
+    overall = hosts.agg(F.avg(1 / F.col("n")).alias("_inverse"), *moments).first()
+    rates = []
+    for rule in rules:
+        mean, variance = overall[rule]["mean"] or 0.0, overall[rule]["variance"] or 0.0
+        noise = mean * (1 - mean) * (overall["_inverse"] or 1.0)  # what the rates would vary by if all hosts were alike
+        strength = max(mean * (1 - mean) / max(variance - noise, 1e-6) - 1, 1.0)
+        rates.append(((F.col(rule) + mean * strength) / (F.col("n") + strength)).alias(rule))
+    rated = hosts.select(F.col("source").alias("host"), "n", F.struct(*rates).alias("rates"))
+    return rated.withColumn("host_rate", F.array_max(F.array(*[f"rates.{rule}" for rule in rules]))).withColumn("host_kept", F.col("host_rate") <= most)
+
+
+def judged(counts: DataFrame) -> DataFrame:
+    """Add ``base_failed``, ``kept``, ``host_rate`` and ``rates`` to the counts of `rule_counts`.
+
+    A document is kept if it breaks neither rule for single documents and its host is kept.
+    """
+    rules = broken_rules()
+    hosts = host_verdicts(counts, rules)
+    marked = counts.withColumn("base_failed", rules["short"] | rules["repetitive"])
+    return marked.join(hosts.drop("n"), F.col("source").eqNullSafe(F.col("host"))).withColumn("kept", ~F.col("base_failed") & F.col("host_kept"))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts of every document, and whether it and its host pass.
 
     A document fails by itself with under 50 words, or with over half of its
-    words in repeated three-word windows. It also goes if its host's shrunken
-    failure rate is over one half.
+    words in repeated three-word windows. It also goes if most documents of its
+    host are short, repetitive, full of symbols or full of repeated lines.
     """
-    counts = rule_counts(read_table(spark, tables_dir, "documents"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    counts = written(counts.withColumn("base_failed", failed), "rules")
-    hosts = host_verdicts(counts, F.col("base_failed"))
-    return counts.join(hosts, F.col("source").eqNullSafe(F.col("host"))).select(
+    counts = written(rule_counts(read_table(spark, tables_dir, "documents")), "rules")
+    return judged(counts).select(
         F.col("doc_id").cast("long").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", (~F.col("base_failed") & F.col("host_kept")).alias("kept"), "host_rate",
+        "base_failed", "kept", "host_rate",
     )

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from cellframe.llm.hostrules import host_verdicts, rule_counts
+from cellframe.llm.hostrules import host_verdicts, judged, rule_counts
 from cellframe.llm.mixing import mixed_documents, weighted_fair_mix, word_count
 from cellframe.llm.sharding import balanced_shards, document_shards
 from pyspark.sql import functions as F
@@ -92,13 +92,53 @@ def expected_rules(text):
 
 def test_rule_counts(spark):
     docs = documents(spark, [(i, t, None, None, 0) for i, t in enumerate(TEXTS)])
-    got = {r.doc_id: tuple(r)[2:] for r in rule_counts(docs).collect()}
+    got = {r.doc_id: tuple(r)[2:7] for r in rule_counts(docs).collect()}
     assert got == {i: expected_rules(t) for i, t in enumerate(TEXTS)}
 
 
 def test_one_bad_page_does_not_condemn_a_small_host(spark):
     rows = [(i, "t", "en", f"good{i % 20}", int(i % 25 == 0)) for i in range(2000)] + [(i, "t", "en", "bad", 1) for i in range(100)] + [(0, "t", "en", "tiny", 1)]
-    verdicts = {r.host: r for r in host_verdicts(documents(spark, rows), F.col("n_chars") == 1).collect()}
+    verdicts = {r.host: r for r in host_verdicts(documents(spark, rows), {"broken": F.col("n_chars") == 1}).collect()}
     assert not verdicts["bad"].host_kept and verdicts["good3"].host_kept
     assert verdicts["tiny"].host_rate < 0.9
-    assert host_verdicts(documents(spark, []), F.col("n_chars") == 1).count() == 0
+    assert host_verdicts(documents(spark, []), {"broken": F.col("n_chars") == 1}).count() == 0
+
+
+def test_a_bad_host_loses_documents_that_pass_by_themselves(spark):
+    # made up for the test: one host writes prices and tags everywhere, another repeats its lines; each has clean pages too
+    prose = lambda i: " ".join(f"w{i}x{k}" for k in range(80))
+    rows = [(i, prose(i), "en", f"good{i % 6}", 0) for i in range(300)]
+    rows += [(1000 + i, prose(i) + (" $5 #x" * 20 if i % 5 else ""), "en", "shop", 0) for i in range(60)]
+    rows += [(2000 + i, prose(i) + ("\nmenu" * 9 if i % 5 else ""), "en", None, 0) for i in range(60)]
+    rows += [(3000, prose(1) + " $ # $ # $ # $ # $ # $ #", "en", "good1", 0), (3001, "few words", "en", "good1", 0)]
+    got = {r.doc_id: r for r in judged(rule_counts(documents(spark, rows))).collect()}
+    assert len(got) == len(rows)
+    assert all(got[i].kept for i in range(300)) and got[3000].kept and not got[3001].kept
+    clean = [got[i] for i in (1000, 1005, 2000, 2005)]
+    assert not any(r.base_failed or r.kept for r in clean)
+    assert clean[0].rates.symbols > 0.5 > clean[0].rates.duplicate_lines and clean[2].rates.duplicate_lines > 0.5 > clean[2].rates.symbols
+    assert judged(rule_counts(documents(spark, []))).count() == 0
+
+
+def test_queue_equals_a_plain_one(spark):
+    """Every document's copies against a queue in plain Python, with the shuffled order taken from Spark's hash."""
+    rows = [(i, None, None, ["a", "b", None][i * i % 3 if i % 7 else 2], i % 11) for i in range(600)]
+    docs = documents(spark, rows)
+    key = {r.doc_id: r.k for r in docs.select("doc_id", F.xxhash64("doc_id", F.lit(7)).alias("k")).collect()}
+    weight, turns, total = {"a": 1, "b": 2, None: 3}, [], sum(r[4] for r in rows)
+    for source, w in weight.items():
+        own = sorted((key[r[0]] % 4096, key[r[0]], r[4], r[0]) for r in rows if r[3] == source)
+        size, sent = sum(r[2] for r in own), 0
+        for time in range(3):
+            for part, k, n, doc in own:
+                sent += n
+                turns.append((sent / w, part, k, n, doc))
+        assert sent == 3 * size
+    copies, before = Counter(), 0
+    for *_, n, doc in sorted(turns):
+        if before + n / 2 <= total:
+            copies[doc] += 1
+        before += n
+    got = {r.doc_id: r.copies for r in weighted_fair_mix(docs, F.col("n_chars").cast("long")).collect()}
+    words = {r[0]: r[4] for r in rows}
+    assert {i: n for i, n in got.items() if words[i]} == {i: copies[i] for i in got if words[i]}
