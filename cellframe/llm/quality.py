@@ -9,7 +9,7 @@ variety.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -89,12 +89,14 @@ def in_blocks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def trained(texts: list[str], good: list[int]) -> Network:
-    """A network fitted by Adam to whole texts and their labels (1: good)."""
+    """A network fitted by Adam to texts and their labels (1: good); without texts, one that takes all for equally good."""
     network, draw = Network.untrained(), np.random.default_rng(2)
+    if not texts:
+        return replace(network, strongest=np.zeros_like(network.strongest), weakest=np.zeros_like(network.weakest))
     parts = [network.filters, network.strongest, network.weakest, network.bias]
     mean, square, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
     label = np.array(good, np.float32)
-    for _ in range(EPOCHS if texts else 0):
+    for _ in range(EPOCHS):
         order = draw.permutation(len(texts))
         for k in range(0, len(order), BATCH):
             rows = order[k : k + BATCH]
@@ -132,13 +134,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> Network:
     """Fit a network to documents (doc_id, text) with labels (doc_id, quality).
 
     It learns from up to ``SAMPLE_ROWS`` documents of each label, chosen by the
-    hash of their id, of up to ``SAMPLE_CHARS`` characters. As many of each are
-    learned however rare one is in the table.
+    hash of their id. As many of each are learned however rare one is in the
+    table. Of a text over ``SAMPLE_CHARS`` characters it learns a stretch of that
+    length, which starts anywhere in the text. Null texts teach nothing, and
+    without any labelled text every score is 0.5.
     """
     by_hash = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     chosen = by_hash(labels.where("quality = 1"), SAMPLE_ROWS).union(by_hash(labels.where("quality = 0"), SAMPLE_ROWS))
-    short = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
-    rows = short.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id", "text")).limit(2 * SAMPLE_ROWS).collect()
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    stretch = docs.where(F.col("text").isNotNull()).select("doc_id", F.col("text").substr(start, F.lit(SAMPLE_CHARS)).alias("text"))
+    rows = stretch.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id", "text")).limit(2 * SAMPLE_ROWS).collect()
     return trained([r.text for r in rows], [r.quality for r in rows])
 
 

@@ -36,3 +36,13 @@ def test_learned_quality(spark):
     assert got[3000] < got[3003] and 0 <= got[999] <= 1 and abs(got[999] - got[3001]) < 1e-9
     assert docs.limit(0).select(quality(F.col("text"), network)).count() == 0
     assert learn_quality(docs, labels.limit(0)).filters.shape == (WIDTH, 256, FILTERS)
+
+
+def test_long_labelled_texts_are_learned_in_part(spark):
+    docs = spark.createDataFrame([(i, prose(i, 4000, i % 2 == 0)) for i in range(60)], "doc_id long, text string")
+    assert docs.where(F.length("text") <= 20_000).count() == 0
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    score = lambda network: {r.doc_id: r.score for r in docs.select("doc_id", quality(F.col("text"), network).alias("score")).collect()}
+    learned = score(learn_quality(docs, labels.where("doc_id < 40")))
+    assert all((learned[i] >= 0.5) == (i % 2 == 1) for i in range(40, 60))
+    assert set(score(learn_quality(docs, labels.limit(0))).values()) == {0.5}
