@@ -24,7 +24,8 @@ def source_targets(sizes: DataFrame, budget: int, most: int) -> DataFrame:
     source gets over ``most`` times its size; what is left over goes to the
     others by weight. That is one level T with targets min(most * size, weight
     * T): taking the sources by the level at which they run out, T is the first
-    that the next source still can fill.
+    that the next source still can fill. Levels only fall from there on, so T is
+    the highest such level.
     """
     ranked = sizes.withColumn("weight", (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % 3 + 1)
     room = F.col("source_size") * most
@@ -32,7 +33,7 @@ def source_targets(sizes: DataFrame, budget: int, most: int) -> DataFrame:
     weights = F.sum("weight").over(Window.partitionBy())
     level = (F.lit(budget) - F.coalesce(F.sum(room).over(earlier), F.lit(0))) / (weights - F.coalesce(F.sum("weight").over(earlier), F.lit(0)))
     levels = ranked.withColumn("_level", level)
-    filled = F.min(F.when(F.col("_level") <= room / F.col("weight"), F.col("_level"))).over(Window.partitionBy())
+    filled = F.max(F.when(F.col("_level") <= room / F.col("weight"), F.col("_level"))).over(Window.partitionBy())
     return levels.select("source", "source_size", "weight", F.least(room.cast("double"), F.col("weight") * F.coalesce(filled, F.lit(float("inf")))).alias("target"))
 
 

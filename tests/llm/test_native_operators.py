@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from cellframe.llm.hostrules import host_verdicts, judged, rule_counts
-from cellframe.llm.mixing import mixed_documents, weighted_fair_mix, word_count
+from cellframe.llm.mixing import mixed_documents, source_targets, weighted_fair_mix, word_count
 from cellframe.llm.sharding import balanced_shards, document_shards
 from pyspark.sql import functions as F
 
@@ -74,6 +74,13 @@ def test_mix_meets_targets(spark):
         assert taken == pytest.approx(target, abs=20)
 
 
+def test_excess_of_a_small_source_goes_to_all_others_by_weight(spark):
+    sizes = spark.createDataFrame([("a", 600), ("b", 300), ("c", 10), ("d", 290), (None, 0)], "source string, source_size long")
+    targets = {r.source: r.target for r in source_targets(sizes, 1200, 3).collect()}
+    # weights 1, 2, 3, 1, 2: c stops at 30 and null at 0, so a, b and d share 1170 as 1 : 2 : 1
+    assert targets == pytest.approx({"a": 292.5, "b": 585, "c": 30, "d": 292.5, None: 0})
+
+
 def test_mix_is_repeatable_and_keeps_columns(spark):
     docs = documents(spark).withColumn("target", F.lit("mine"))
     runs = [sorted(map(str, mixed_documents(docs.repartition(n), 1.0).collect())) for n in (1, 5)]
