@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from cellframe.functions import cells as C
 from cellframe.functions import geom as G
 from cellframe.functions import rings as R
-from cellframe.operators.polyfill import _arrow_schema, polygon_parts, sized_batches
+from cellframe.operators.polyfill import _arrow_schema, part_rows, polygon_parts, sized_batches
 
 
 def polygon_bins(polygons: DataFrame, id_cols, bin_res: int, geom_col: str | None = None) -> DataFrame:
@@ -35,11 +35,9 @@ def polygon_bins(polygons: DataFrame, id_cols, bin_res: int, geom_col: str | Non
 
     def bins(batches):
         def rows():
-            for batch in batches:
-                for row in batch.to_pylist():
-                    for piece, box in R.unbroken(row["part_wkb"], row["xmin"], row["ymin"], row["xmax"], row["ymax"]):
-                        for cell, near in R.around_cells(piece, G.cover_cells(*box, bin_res, pad_edges=1.5)):
-                            yield {**{c: row[c] for c in id_cols}, "part": row["part"], "bin": cell, "part_wkb": near}
+            for some in part_rows(batches):
+                for row, cell, near in R.around_parts(some, lambda *_: bin_res):
+                    yield {**{c: row[c] for c in id_cols}, "part": row["part"], "bin": cell, "part_wkb": near}
         return sized_batches(rows(), arrow)
 
     return src.mapInArrow(bins, schema)
@@ -68,19 +66,18 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polygons: DataFrame, i
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            wkb = batch.column("part_wkb").to_pylist()
+            near = batch.column("part_wkb").dictionary_encode()
+            parts = [(G.parse_wkb(w)[1] or [[]])[0] for w in near.dictionary.to_pylist()]
+            which = near.indices.to_numpy()
             px = np.asarray(batch.column(x).to_numpy(zero_copy_only=False), dtype=np.float64)
             py = np.asarray(batch.column(y).to_numpy(zero_copy_only=False), dtype=np.float64)
-            keep = np.zeros(batch.num_rows, dtype=bool)
-            groups = {}
-            for i, w in enumerate(wkb):
-                groups.setdefault(w, []).append(i)
-            for w, rows in groups.items():
-                rows = np.asarray(rows)
-                _, parts = G.parse_wkb(w)
-                if not parts:
-                    continue
-                keep[rows] = G.points_in_part(px[rows], py[rows], parts[0], boundary=boundary)
+            if boundary:
+                keep = np.zeros(batch.num_rows, dtype=bool)
+                order = np.argsort(which, kind="stable")
+                for rows in np.split(order, np.flatnonzero(np.diff(which[order])) + 1):
+                    keep[rows] = G.points_in_part(px[rows], py[rows], parts[which[rows[0]]], boundary=True)
+            else:
+                keep = G.RingEdges(parts).hold(px, py, which)
             idx = np.nonzero(keep)[0]
             if len(idx) == 0:
                 continue

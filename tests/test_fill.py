@@ -5,7 +5,7 @@ import numpy as np
 from cellframe.functions import geom as G
 from cellframe.functions import hexgrid as hg
 from cellframe.functions import rings as R
-from cellframe.operators.polyfill import _fill_one, cover_resolution, fill_parts, polygon_parts
+from cellframe.operators.polyfill import _fill_one, cover_resolution, fill_covers, fill_parts, polygon_parts
 
 SQUARE = np.array([[-122.5, 37.5], [-122.3, 37.5], [-122.3, 37.7], [-122.5, 37.7], [-122.5, 37.5]])
 HOLE = np.array([[-122.45, 37.55], [-122.4, 37.55], [-122.4, 37.6], [-122.45, 37.6], [-122.45, 37.55]])
@@ -97,3 +97,25 @@ def test_wkb_round_trip():
     assert np.array_equal(parts[0][1], HOLE)
     multi = G.multipolygon_wkb([[SQUARE], [HOLE]])
     assert len(G.parse_wkb(multi)[1]) == 2
+
+
+def test_covers_of_many_parts_are_refined_together(monkeypatch):
+    """A batch takes a few grid calls however many parts it has, and each part gets its own cells."""
+    corners = np.random.default_rng(3).uniform([-122, 37], [-119, 40], (300, 2))
+    square = np.array([[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]])
+    parts = [[corner + 0.1 * square, corner + 0.02 + 0.03 * square, corner + 0.04 + 0.03 * square] for corner in corners]
+    rows = [{"part_wkb": G.polygon_wkb(part), **dict(zip(("xmin", "ymin", "xmax", "ymax"), G.bbox_of([part])))} for part in parts]
+    calls = []
+    centres = hg.cell_to_latlng
+    monkeypatch.setattr(hg, "cell_to_latlng", lambda cells: calls.append(len(cells)) or centres(cells))
+    at = {id(row): k for k, row in enumerate(rows)}
+    covers = [(at[id(row)], cell, G.parse_wkb(near)[1][0]) for row, cell, near in R.around_parts(rows, lambda *_: 5)]
+    owner, cells = fill_covers(np.array([c for _, c, _ in covers]), 8, [near for *_, near in covers])
+    assert len(calls) <= 5
+    found = {k: set() for k in range(len(parts))}
+    for k, cell in zip(owner.tolist(), cells.tolist()):
+        found[covers[k][0]].add(cell)
+    for k, part in enumerate(parts):
+        every = G.cover_cells(*G.bbox_of([part]), 8)
+        lat, lng = centres(every)
+        assert found[k] == set(every[G.points_in_part(lng, lat, part)].tolist())
