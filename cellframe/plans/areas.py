@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from cellframe.functions import cells as C
 from cellframe.functions import geom as G
-from cellframe.operators.polyfill import fill_parts, geometry_column, polygon_parts
+from cellframe.operators.polyfill import fill_arrays, fill_parts, geometry_column, polygon_parts
 from cellframe.operators.rowids import dense_row_ids
 from cellframe.plans.occurrences import LAT, LON, valid_points
 from cellframe.plans.ranges import THREATENED, layers_with_cells, most_severe_category
@@ -41,8 +41,8 @@ def area_cells(areas: DataFrame, res: int = 8) -> DataFrame:
 def area_hex_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Protected areas as a resolution-8 cell table (per part and cell), written by h0."""
     areas = read_table(spark, tables_dir, "areas")
-    cells = area_cells(areas, 8)
-    out = cells.join(areas.select(*AREA_ATTRS), "fid").select(*AREA_ATTRS, "h8", C.parent("h8", 0).alias("h0"))
+    cells = fill_arrays(area_parts_table(areas), 8, ["fid"]).join(areas.select(*AREA_ATTRS), "fid")
+    out = cells.select(*AREA_ATTRS, F.explode("cells").alias("h8")).withColumn("h0", C.parent("h8", 0))
     path = output_path(spark, "area_hex_index", tables_dir)
     hexstore.write_partitioned(out, path, ["h0"])
     return spark.read.parquet(path).select(*AREA_ATTRS, "h8", F.col("h0").cast("bigint"))

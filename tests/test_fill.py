@@ -5,7 +5,7 @@ import numpy as np
 from cellframe.functions import geom as G
 from cellframe.functions import hexgrid as hg
 from cellframe.functions import rings as R
-from cellframe.operators.polyfill import _fill_one, cover_resolution, fill_covers, fill_parts, polygon_parts
+from cellframe.operators.polyfill import _fill_one, cover_resolution, fill_arrays, fill_covers, fill_parts, polygon_parts
 
 SQUARE = np.array([[-122.5, 37.5], [-122.3, 37.5], [-122.3, 37.7], [-122.5, 37.7], [-122.5, 37.5]])
 HOLE = np.array([[-122.45, 37.55], [-122.4, 37.55], [-122.4, 37.6], [-122.45, 37.6], [-122.45, 37.55]])
@@ -119,3 +119,27 @@ def test_covers_of_many_parts_are_refined_together(monkeypatch):
         every = G.cover_cells(*G.bbox_of([part]), 8)
         lat, lng = centres(every)
         assert found[k] == set(every[G.points_in_part(lng, lat, part)].tolist())
+
+
+def test_points_meet_only_edges_at_their_height():
+    """The number of pairs follows the edges beside a point, not all edges of its part."""
+    turn = np.linspace(0, 2 * np.pi, 2001)
+    ring = np.column_stack([np.cos(turn), np.sin(turn)])
+    ring[-1] = ring[0]
+    edges = G.RingEdges([[ring], [ring * 0.5]])
+    x, y = np.random.default_rng(1).uniform(-1, 1, (2, 4000))
+    part = np.arange(4000) % 2
+    assert sum(len(point) for point, _ in edges._pairs(np.arange(4000), 0, y, part)) <= 2 * len(x)
+    radius = np.hypot(x, y)
+    clear = np.abs(radius - np.where(part, 0.5, 1)) > 1e-5
+    assert (edges.hold(x, y, part) == (radius < np.where(part, 0.5, 1)))[clear].all()
+    near = np.abs(radius - np.where(part, 0.5, 1)) <= 0.1
+    assert (edges.near(x, y, part, np.ones(4000), 0.1) == near)[np.abs(np.abs(radius - np.where(part, 0.5, 1)) - 0.1) > 1e-5].all()
+
+
+def test_cells_of_a_cover_come_in_one_row(spark):
+    shapes = spark.createDataFrame([(1, bytearray(G.polygon_wkb([SQUARE, HOLE])))], "fid int, geom binary")
+    rows = fill_arrays(polygon_parts(shapes, ["fid"]), 9, ["fid"]).collect()
+    cells = [cell for row in rows for cell in row.cells]
+    assert sorted(cells) == sorted(brute([SQUARE, HOLE], 9).tolist())
+    assert len(rows) < len(cells) / 20
