@@ -95,18 +95,19 @@ def migrate_column(spark: SparkSession, src: str, dst: str, old: str, new: str)
                 seen = True
         else:
             out.append(F.col(c))
-    base.select(*out).write.mode("overwrite").partitionBy("h0").parquet(dst)
-    return spark.read.parquet(dst)
+    migrated = base.select(*out)
+    hexstore.write_partitioned(migrated, dst, ["h0"])
+    return hexstore.read_partitioned(spark, dst, migrated.schema)
 
 
 def area_column_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rename unit_nm to unit_name across the area cell table, accepting migrated partitions."""
     src = existing_area_index(spark, tables_dir)
     dst = output_path(spark, "area_column_migration", tables_dir)
-    migrate_column(spark, src, dst, "unit_nm", "unit_name")
+    table = migrate_column(spark, src, dst, "unit_nm", "unit_name")
     cols = ["fid", "unit_name", "featclass", "gap_sts", "own_type", "mang_name", "pub_access", "state_nm",
             "gis_acres", "h8"]
-    return spark.read.parquet(dst).select(*cols, F.col("h0").cast("bigint"))
+    return table.select(*cols, F.col("h0").cast("bigint"))
 
 
 def area_cell_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,3 +146,12 @@ def test_every_shapefile_of_an_archive_is_read(spark, tables_root):
     kept = [r for r in found if r.error is None]
     assert len(kept) == sum(r["count"] for r in good) == len({r.record for r in kept}) and {r.layer for r in kept} == {"part0", "part1"}
     assert [r.layer for r in found if r.error] == ["unknown"]
+
+
+def test_a_migrated_table_has_few_files(spark, tmp_path):
+    """Tasks that each hold rows of many partitions would write a file for every one of them."""
+    rows = spark.range(1000).selectExpr("id % 5 AS h0", "id", "'a' AS unit_nm")
+    rows.repartition(8, "id").write.partitionBy("h0").parquet(f"{tmp_path}/old")
+    moved = areas.migrate_column(spark, f"{tmp_path}/old", f"{tmp_path}/new", "unit_nm", "unit_name")
+    assert moved.where("unit_name = 'a'").count() == 1000
+    assert len(moved.inputFiles()) == 5
