@@ -114,7 +114,7 @@ def area_cell_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per part of every area, the array of resolution-8 cells whose centres it contains."""
     areas = read_table(spark, tables_dir, "areas")
     parts = area_parts_table(areas)
-    cells = fill_parts(parts, 8, ["fid"]).groupBy("fid", "part").agg(F.collect_list("cell").alias("cells"))
+    cells = fill_arrays(parts, 8, ["fid"]).groupBy("fid", "part").agg(F.flatten(F.collect_list("cells")).alias("cells"))
     out = parts.select("fid", "part").join(cells, ["fid", "part"], "left")
     arr = F.coalesce(F.col("cells"), F.array().cast("array<bigint>"))
     return out.select("fid", "part", F.size(arr).alias("n_cells"), arr.alias("cells"))
