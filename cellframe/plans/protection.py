@@ -9,7 +9,7 @@ from cellframe.functions.geom import CELL_KM2_RES8
 from cellframe.operators.blocks import connected_cells
 from cellframe.operators.flow import upstream_totals
 from cellframe.operators.polyfill import fill_parts, polygon_parts
-from cellframe.operators.spatial import cells_in_polygons, points_in_polygons
+from cellframe.operators.spatial import points_in_polygons
 from cellframe.plans.areas import STRICT, area_cells
 from cellframe.sources.geojson import document_features
 from cellframe.sources.geotiff import raster_pixels
@@ -41,8 +41,8 @@ def basin_upstream_protection(spark: SparkSession, tables_dir: str) -> DataFrame
         F.first(F.struct("NEXT_DOWN", "NAME", "geometry")).alias("b"))
     basins = written_once(basins.select("hybas_id", F.col("b.NEXT_DOWN").alias("next_down"), F.col("b.NAME").alias("name"), F.col("b.geometry").alias("geom")), "basins")
     cells = written_once(fill_parts(polygon_parts(basins, ["hybas_id"], "geom"), 8, ["hybas_id"]).select("hybas_id", F.col("cell").alias("h8")).distinct(), "basin_cells")
-    areas = read_table(spark, tables_dir, "areas").select("fid", "geom")
-    protected = cells_in_polygons(cells, "h8", areas, ["fid"]).select("h8", F.lit(1).alias("held")).distinct()
+    # a fill grows with the areas; testing cells against areas would grow with how many overlap there
+    protected = area_cells(read_table(spark, tables_dir, "areas"), 8).select("h8", F.lit(1).alias("held")).distinct()
     own = cells.join(protected, "h8", "left").groupBy("hybas_id").agg(F.count(F.lit(1)).alias("cells"), F.count("held").alias("protected_cells"))
     basins = written_once(basins.drop("geom").join(own, "hybas_id", "left").fillna(0, ["cells", "protected_cells"]), "basin_counts")
 
