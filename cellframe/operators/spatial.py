@@ -18,14 +18,14 @@ from pyspark.sql import types as T
 from cellframe.functions import cells as C
 from cellframe.functions import geom as G
 from cellframe.functions import rings as R
-from cellframe.operators.polyfill import _arrow_schema, part_rows, polygon_parts, sized_batches
+from cellframe.operators.polyfill import _arrow_schema, part_rows, polygon_parts, sized_batches, spread
 
 
 def polygon_bins(polygons: DataFrame, id_cols, bin_res: int, geom_col: str | None = None) -> DataFrame:
     """(ids, part, bin, part_wkb): the bin cells covering each polygon part, with the edges that matter in them."""
     id_cols = list(id_cols)
     parts = polygon_parts(polygons, id_cols, geom_col)
-    src = parts.select(*id_cols, "part", "xmin", "ymin", "xmax", "ymax", "part_wkb")
+    src = spread(parts.select(*id_cols, "part", "xmin", "ymin", "xmax", "ymax", "part_wkb"), *id_cols, "part")
     schema = T.StructType([src.schema[c] for c in id_cols] + [
         T.StructField("part", T.IntegerType()),
         T.StructField("bin", T.LongType()),

@@ -88,7 +88,7 @@ def _species_in_tracts(occ: DataFrame, tracts: DataFrame) -> DataFrame:
     its centre lies inside the tract, which is what a fill tests.
     """
     pts = valid_points(occ).groupBy(C.point_cell(LAT, LON, 10).alias("h10"), "species").agg(F.count(F.lit(1)).alias("n"))
-    owner = cells_in_polygons(pts, "h10", tracts.select("geoid", "geom"), ["geoid"], bin_res=5, geom_col="geom")
+    owner = cells_in_polygons(pts, "h10", tracts.select("geoid", "geom"), ["geoid"], bin_res=6, geom_col="geom")
     return pts.join(owner, "h10").groupBy("geoid", "species").agg(F.sum("n").alias("n"))
 
 
