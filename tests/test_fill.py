@@ -143,3 +143,25 @@ def test_cells_of_a_cover_come_in_one_row(spark):
     cells = [cell for row in rows for cell in row.cells]
     assert sorted(cells) == sorted(brute([SQUARE, HOLE], 9).tolist())
     assert len(rows) < len(cells) / 20
+
+
+def test_merged_cells_are_listed_in_full(spark):
+    """Coarse cells inside a part, next to a pentagon too, give each of their descendants once."""
+    turn = np.linspace(0, 2 * np.pi, 41)
+    lat, lng = hg.cell_to_latlng(np.array([(1 << 59) | (4 << 45) | ((1 << 45) - 1)]))  # the centre of a base cell that is a pentagon
+    ring = np.column_stack([lng + 3 * np.cos(turn), lat + 3 * np.sin(turn)])
+    ring[-1] = ring[0]
+    shapes = spark.createDataFrame([(1, 6, bytearray(G.polygon_wkb([ring]))), (2, 9, bytearray(G.polygon_wkb([SQUARE, HOLE])))], "fid int, level int, geom binary")
+    parts = polygon_parts(shapes, ["fid", "level"])
+    found = fill_parts(parts, 0, ["fid", "level"], res_col="level").collect()
+    for fid, level, rings in ((1, 6, [ring]), (2, 9, [SQUARE, HOLE])):
+        assert sorted(r.cell for r in found if r.fid == fid and r.res == level) == sorted(brute(rings, level).tolist())
+
+
+def test_workers_send_few_cells_for_a_large_part():
+    square = np.array([[-122, 37], [-120, 37], [-120, 39], [-122, 39], [-122, 37]], float)
+    covers = G.cover_cells(-122, 37, -120, 39, 4, pad_edges=1.5)
+    cells = fill_covers(covers, 9, [[square]] * len(covers), merged=True)[1]
+    counts = fill_covers(covers, 9, [[square]] * len(covers), count_only=True)[1]
+    assert len(cells) < counts.sum() / 20
+    assert (7 ** (9 - hg.cell_resolution(cells))).sum() == counts.sum()
