@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from cellframe.functions import cells as C
 from cellframe.functions import geom as G
 from cellframe.functions import rings as R
-from cellframe.operators.polyfill import _arrow_schema, part_rows, polygon_parts, sized_batches, spread
+from cellframe.operators.polyfill import _arrow_schema, held_cells, part_rows, polygon_parts, sized_batches, spread
+from cellframe.sources.tables import written_once
 
 
 def polygon_bins(polygons: DataFrame, id_cols, bin_res: int, geom_col: str | None = None) -> DataFrame:
@@ -56,9 +57,15 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polygons: DataFrame, i
     bins = polygon_bins(polygons, id_cols, bin_res, geom_col)
     if boundary:  # a point can lie on an edge that two parts share
         points = points.withColumn("__row", F.monotonically_increasing_id())
-    pcols = points.columns
     pts = points.withColumn("bin", C.point_cell(y, x, bin_res)).where(F.col("bin").isNotNull())
-    pairs = pts.join(bins, "bin")
+    matched = points_in_bins(pts, x, y, bins, id_cols, boundary)
+    return matched.dropDuplicates(["__row", *id_cols]).drop("__row") if boundary else matched
+
+
+def points_in_bins(points: DataFrame, x: str, y: str, bins: DataFrame, id_cols: list[str], boundary: bool = False) -> DataFrame:
+    """The points of each `bin` with the ids of every part (part_wkb) of that bin which holds them."""
+    pcols = [c for c in points.columns if c != "bin"]
+    pairs = points.join(bins, "bin")
     schema = T.StructType([points.schema[c] for c in pcols] + [bins.schema[c] for c in id_cols])
     in_cols = pcols + id_cols + ["part_wkb"]
 
@@ -84,8 +91,28 @@ def points_in_polygons(points: DataFrame, x: str, y: str, polygons: DataFrame, i
             sub = batch.take(pa.array(idx))
             yield pa.RecordBatch.from_arrays([sub.column(c) for c in pcols + id_cols], names=pcols + id_cols)
 
-    matched = pairs.select(*in_cols).mapInArrow(test, schema)
-    return matched.dropDuplicates(["__row", *id_cols]).drop("__row") if boundary else matched
+    return pairs.select(*in_cols).mapInArrow(test, schema)
+
+
+def smallest_at_points(points: DataFrame, x: str, y: str, polygons: DataFrame, value: str,
+                       bin_res: int = 7, geom_col: str | None = None) -> DataFrame:
+    """The distinct points (x, y) that lie in a polygon, with the smallest `value` of the polygons there; null if all are null.
+
+    Bins that lie wholly inside polygons are settled at once, by one row each. Then a
+    point is tested only against polygons that have a border in its bin and a smaller
+    value, so the work does not follow how many polygons lie over each other.
+    """
+    pts = written_once(points.select(x, y).distinct().withColumn("bin", C.point_cell(y, x, bin_res)).where("bin IS NOT NULL"), "binned_points")
+    homes = pts.select("bin").distinct().select("bin", F.explode(F.array(*[C.parent("bin", r) for r in range(bin_res + 1)])).alias("cell"))
+    homes = written_once(homes, "point_bins")
+    parts = polygon_parts(polygons, [value], geom_col)
+    held = written_once(held_cells(parts, bin_res, [value], homes.select(F.col("cell").alias("cover")).distinct()), "held_cells")
+    whole = held.where("part_wkb IS NULL").groupBy("cell").agg(F.min(value).alias(value), F.lit(True).alias("whole"))
+    settled = written_once(homes.join(whole, "cell", "left").groupBy("bin").agg(F.min(value).alias("least"), F.count("whole").alias("wholes")), "settled_bins")
+    smaller = (F.col("wholes") == 0) | (F.col(value) < F.col("least")) | (F.col("least").isNull() & F.col(value).isNotNull())
+    borders = held.where("part_wkb IS NOT NULL").withColumnRenamed("cell", "bin").join(settled, "bin").where(smaller).select("bin", value, "part_wkb")
+    found = points_in_bins(pts, x, y, borders, [value]).unionByName(pts.join(settled.where("wholes > 0"), "bin").select(x, y, F.col("least").alias(value)))
+    return found.groupBy(x, y).agg(F.min(value).alias(value))
 
 
 def cells_in_polygons(cells: DataFrame, cell_col: str, polygons: DataFrame, id_cols,
@@ -103,7 +130,7 @@ def cells_in_polygons(cells: DataFrame, cell_col: str, polygons: DataFrame, id_c
 
 
 def cell_centre(col):
-    """Struct (lat, lng) in degrees of a cell id column's centre (Arrow UDF)."""
+    """Struct (lat, lng) in degrees of a cell id column's centre (Arrow UDF, run once as in ``point_cells``)."""
     schema = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())])
 
     @F.pandas_udf(schema)
@@ -119,4 +146,4 @@ def cell_centre(col):
             lng[ok] = ln
         return pd.DataFrame({"lat": lat, "lng": lng})
 
-    return _centre(col)
+    return _centre.asNondeterministic()(col)

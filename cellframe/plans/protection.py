@@ -9,7 +9,7 @@ from cellframe.functions.geom import CELL_KM2_RES8
 from cellframe.operators.blocks import connected_cells
 from cellframe.operators.flow import upstream_totals
 from cellframe.operators.polyfill import fill_parts, polygon_parts
-from cellframe.operators.spatial import points_in_polygons
+from cellframe.operators.spatial import smallest_at_points
 from cellframe.plans.areas import STRICT, area_cells
 from cellframe.sources.geojson import document_features
 from cellframe.sources.geotiff import raster_pixels
@@ -76,9 +76,8 @@ def carbon_loss_by_protection(spark: SparkSession, tables_dir: str, before: int
     both = written_once(both, "carbon_pixels")
 
     areas = read_table(spark, tables_dir, "areas")
-    inside = points_in_polygons(both.select(*key, "x", "y"), "x", "y", areas.select("fid", "geom"), ["fid"])
-    status = inside.join(areas.select("fid", "gap_sts"), "fid").groupBy(*key).agg(F.coalesce(F.min("gap_sts"), F.lit("unknown")).alias("protection"))
-    return both.join(status, key, "left").groupBy("category", F.coalesce("protection", F.lit("none")).alias("protection")).agg(
+    status = smallest_at_points(both, "x", "y", areas, "gap_sts", geom_col="geom").select("x", "y", F.coalesce("gap_sts", F.lit("unknown")).alias("protection"))
+    return both.join(status, ["x", "y"], "left").groupBy("category", F.coalesce("protection", F.lit("none")).alias("protection")).agg(
         F.count(F.lit(1)).alias("pixels"), F.sum("before").alias(f"carbon_{before}"), F.sum("after").alias(f"carbon_{after}"),
     ).withColumn("lost_percent", share_lost(f"carbon_{before}", f"carbon_{after}"))
 

@@ -18,7 +18,8 @@ from cellframe.functions import hexgrid as hg
 from cellframe.operators.blocks import connected_cells
 from cellframe.operators.flow import upstream_totals
 from cellframe.operators.polyfill import fill_parts, polygon_parts
-from cellframe.operators.spatial import points_in_polygons
+from cellframe.operators import spatial
+from cellframe.operators.spatial import points_in_polygons, smallest_at_points
 from cellframe.plans import occurrences, protection, wetlands
 from cellframe.sources import hexstore
 from cellframe.sources.geojson import document_features, feature_borders, read_features
@@ -314,3 +315,37 @@ def test_survey_gaps_read_only_the_region_s_partitions(spark, tables):
     assert one.count() == 5 and len(region) == 1
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert f"PartitionFilters: [isnotnull(h0" in plan and str(region[0]) in plan
+
+
+def test_smallest_value_at_points_matches_a_plain_test(spark):
+    """Polygons made up for the test lie over each other at all sizes, some without a value."""
+    pick = np.random.default_rng(5)
+    shapes = []
+    for k in range(120):
+        west, south = pick.uniform([10, 49], [11, 50])
+        size = 10 ** pick.uniform(-2.5, 0)
+        outer = box(west, south, west + size, south + size)
+        shapes.append((pick.choice(["1", "2", "3", None]), [outer, box(west + size / 4, south + size / 4, west + size / 2, south + size / 2)][: 1 + k % 2]))
+    shapes.append((None, [box(9.9, 48.9, 10, 49)]))
+    points = pick.uniform([9.9, 48.9], [11.5, 50.5], (4000, 2))
+    polygons = spark.createDataFrame([(v, polygon(*rings)) for v, rings in shapes], "v string, geom binary")
+    table = spark.createDataFrame(points.tolist() * 2, "x double, y double")
+    got = {(r.x, r.y): r.v for r in smallest_at_points(table, "x", "y", polygons, "v").collect()}
+    want = {}
+    for v, rings in shapes:
+        for at in map(tuple, points[G.points_in_part(*points.T, rings)].tolist()):
+            want[at] = min(filter(None, (v, want.get(at))), default=None)
+    assert got == want and None in want.values()
+
+
+def test_bins_inside_a_polygon_need_no_test_against_others(spark):
+    """However many areas lie over a settled bin, none of their borders is kept unless its value is smaller."""
+    areas = [("1", polygon(box(9, 48, 12, 51)))] + [("2", polygon(box(10 + k / 1000, 49, 10.4, 49.5))) for k in range(50)]
+    polygons = spark.createDataFrame(areas, "v string, geom binary")
+    table = spark.createDataFrame(np.random.default_rng(1).uniform([10, 49], [10.4, 49.5], (500, 2)).tolist(), "x double, y double")
+    tested = []
+    pairs = spatial.points_in_bins
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spatial, "points_in_bins", lambda points, x, y, bins, ids: tested.append(bins.count()) or pairs(points, x, y, bins, ids))
+        assert {r.v for r in smallest_at_points(table, "x", "y", polygons, "v").collect()} == {"1"}
+    assert tested == [0]
