@@ -5,9 +5,10 @@ import os
 import duckdb
 import numpy as np
 
+from cellframe.functions import cells as C
 from cellframe.functions import geom as G
 from cellframe.functions import hexgrid as hg
-from cellframe.plans import occurrences, sites, zones
+from cellframe.plans import areas, occurrences, sites, zones
 
 
 def test_point_index_matches_numpy(spark, tables_root):
@@ -70,3 +71,9 @@ def test_fuzzy_match_matches_brute_force(spark, tables_root):
                 ascore = 1.0 if d < 0.1 else 0.5 if d < 0.3 else 0.0
             want[(rid, wid)] = (ns + ascore) / 2
     assert got == want
+
+
+def test_area_cells_are_not_broadcast(spark, tables_root):
+    """A small file of polygons gives far more cells than one machine should hold."""
+    plan = areas.wetland_protection_overlay(spark, os.path.join(tables_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [h8" not in plan and "SortMergeJoin [h8" in plan
