@@ -87,7 +87,8 @@ def _species_in_tracts(occ: DataFrame, tracts: DataFrame) -> DataFrame:
     Points are counted per cell and species first. A cell belongs to a tract when
     its centre lies inside the tract, which is what a fill tests.
     """
-    pts = valid_points(occ).groupBy(C.point_cell(LAT, LON, 10).alias("h10"), "species").agg(F.count(F.lit(1)).alias("n"))
+    pts = valid_points(occ).withColumn("h10", C.point_cell(LAT, LON, 10)).groupBy("h10", "species").agg(F.count(F.lit(1)).alias("n"))
+    pts = written_once(pts, "cell_species")
     owner = cells_in_polygons(pts, "h10", tracts.select("geoid", "geom"), ["geoid"], bin_res=6, geom_col="geom")
     return pts.join(owner, "h10").groupBy("geoid", "species").agg(F.sum("n").alias("n"))
 

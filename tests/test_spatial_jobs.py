@@ -77,3 +77,11 @@ def test_area_cells_are_not_broadcast(spark, tables_root):
     """A small file of polygons gives far more cells than one machine should hold."""
     plan = areas.wetland_protection_overlay(spark, os.path.join(tables_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin [h8" not in plan and "SortMergeJoin [h8" in plan
+
+
+def test_points_get_their_cells_once(spark):
+    """A filter on a cell must not make Spark run the indexing again below it."""
+    points = spark.createDataFrame([(1.0, 2.0), (None, 3.0)], "lat double, lon double")
+    found = points.withColumn("h8", C.point_cell("lat", "lon", 8)).where("h8 IS NOT NULL").groupBy("h8").count()
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.count() == 1
