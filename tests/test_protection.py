@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cellframe.functions import albers
 from cellframe.functions import geom as G
@@ -24,6 +25,7 @@ from cellframe.plans import occurrences, protection, wetlands
 from cellframe.sources import hexstore
 from cellframe.sources.geojson import document_features, feature_borders, read_features
 from cellframe.sources.geotiff import raster_pixels
+from cellframe.sources.packed import parquet_rows
 
 AREAS = "fid long, unit_nm string, featclass string, gap_sts string, own_type string, mang_name string, pub_access string, state_nm string, gis_acres int, geom binary"
 
@@ -297,6 +299,15 @@ def test_wetland_maps_become_cells(spark, tables):
         assert sorted((r[0], r[1] or "", *r[2:]) for r in got.collect()) == want
 
 
+def test_packed_rows_are_worked_on_apart_from_reading(spark, tables):
+    """Python processes that read files don't run beside those that take polygons apart, and one file's rows reach many tasks."""
+    sink = io.BytesIO()
+    pq.write_table(pa.table({"id": list(range(5000))}), sink)
+    rows = parquet_rows(spark.read.parquet(f"{tables(source_files=files({'a.parquet': sink.getvalue()}))}/source_files.parquet"), "id bigint")
+    assert "Exchange RoundRobinPartitioning" in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.select("id", F.spark_partition_id().alias("task")).agg(F.sum("id"), F.count_distinct("task") > 8).first()[:] == (5000 * 4999 // 2, True)
+
+
 # regions
 
 def test_survey_gaps_read_only_the_region_s_partitions(spark, tables):
