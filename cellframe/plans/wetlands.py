@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellframe.functions import albers
 from cellframe.functions import cells as C
-from cellframe.functions import geom as G
 from cellframe.operators.polyfill import fill_parts, polygon_parts
 from cellframe.plans.protection import source_files
 from cellframe.sources.hexstore import read_partitioned, write_partitioned
@@ -19,17 +17,9 @@ from cellframe.sources.tables import output_path
 WETLAND = "wetland_id bigint, attribute string, wetland_type string, geometry binary"
 
 
-def from_albers(wkb: str) -> Column:
-    """A WKB geometry in EPSG:5070, in metres, with every vertex turned into longitude and latitude."""
-    def turned(value: bytes) -> bytes:
-        gtype, parts = G.parse_wkb(value)
-        return G.geometry_wkb(gtype, [[np.column_stack(albers.inverse(ring[:, 0], ring[:, 1])) for ring in rings] for rings in parts])
-
-    @F.pandas_udf("binary")
-    def convert(values: pd.Series) -> pd.Series:
-        return values.map(turned, na_action="ignore")
-
-    return convert(wkb)
+def from_albers(ring: np.ndarray) -> np.ndarray:
+    """A ring in EPSG:5070, in metres, with every vertex turned into longitude and latitude."""
+    return np.column_stack(albers.inverse(ring[:, 0], ring[:, 1]))
 
 
 def wetland_map_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,10 +27,10 @@ def wetland_map_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The state comes from the file's name; a file that names none gives an empty code.
     """
-    wetlands = parquet_rows(source_files(spark, tables_dir, "inventory"), WETLAND).withColumn("geometry", from_albers("geometry"))
+    wetlands = parquet_rows(source_files(spark, tables_dir, "inventory"), WETLAND)
     wetlands = wetlands.withColumn("state_code", F.regexp_extract("path", r"([A-Z]{2})_Wetlands\.parquet$", 1))
     attributes = ["wetland_id", "attribute", "wetland_type", "state_code"]
-    cells = fill_parts(polygon_parts(wetlands, attributes, "geometry"), 8, attributes)
+    cells = fill_parts(polygon_parts(wetlands, attributes, "geometry", from_albers), 8, attributes)
     table = cells.select(*attributes, F.col("cell").alias("h8"), C.parent("cell", 0).alias("h0"))
     path = output_path(spark, "wetland_map_index", tables_dir)
     write_partitioned(table, path, ["h0"])
