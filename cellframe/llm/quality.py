@@ -72,7 +72,8 @@ class Network:
         return high, low, chunk, text, response, source
 
     def logits(self, data: np.ndarray, first_block: np.ndarray) -> np.ndarray:
-        high, low = self.pooled(data, first_block)[:2]
+        # in doubles, since sums of floats differ with the number of texts beside a text
+        high, low = (response.astype(np.float64) for response in self.pooled(data, first_block)[:2])
         return np.tanh(high) @ self.strongest + np.tanh(low) @ self.weakest + self.bias
 
 
